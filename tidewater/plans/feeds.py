@@ -87,3 +87,14 @@ def order_key_sample(spark: SparkSession, root: str, m: int = 20) -> DataFrame:
 
 
 ORDER_KEY_SAMPLE_SQL = "SELECT * FROM order_lines WHERE order_id % 20 = 0"
+
+
+def synthetic_sales(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """As many generated sales rows as the order-line feed has, over its date span and product categories."""
+    from tidewater.sources.generate import generate_sales
+    t = Tables(spark, root)
+    span = t.order_lines.agg(F.count(F.lit(1)).alias("n"), F.min("order_ts").alias("lo"),
+                             F.max("order_ts").alias("hi")).first()
+    start = span["lo"].date()
+    days = max(1, (span["hi"].date() - start).days + 1)
+    return generate_sales(spark, span["n"], seed, start, days, categories=t.products)

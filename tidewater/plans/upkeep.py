@@ -94,3 +94,6 @@ def _column_stats_sql() -> str:
 
 
 COLUMN_STATS_SQL = _column_stats_sql()
+
+# A rewrite keeps the table's rows exactly: the same multiset as the source.
+COMPACTED_ROWS_SQL = "SELECT * FROM order_lines"
