@@ -124,8 +124,10 @@ def compact(spark: SparkSession, source: str, target: str, target_bytes: int = T
     chosen_paths = [r["file_path"] for r in chosen_rows]
     total = sum(r["size"] for r in chosen_rows)
     n = target_file_count(total, target_bytes)
-    rewrite = len(chosen_paths) > n
-    keep = [p for p in all_paths if p not in set(chosen_paths)] if rewrite else all_paths
+    already = _compacted_files(spark, source, target_bytes)
+    rewrite = len(chosen_paths) > n and not (already and {_name(p) for p in all_paths} <= already)
+    chosen_set = set(chosen_paths)
+    keep = [p for p in all_paths if p not in chosen_set] if rewrite else all_paths
     if rewrite:
         part = df.filter(F.col("_metadata.file_path").isin(chosen_paths)) if where is not None else df
         part.repartition(n).write.mode("overwrite").parquet(target)
@@ -133,10 +135,31 @@ def compact(spark: SparkSession, source: str, target: str, target_bytes: int = T
             _copy_files(spark, keep, target)
     else:
         _copy_files(spark, keep, target)
+    _record_compaction(spark, target, target_bytes)
     return {"rewritten_files": len(chosen_paths) if rewrite else 0, "written_files": n if rewrite else 0,
             "copied_files": len(keep)}
 
 
+def _name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
+def _record_compaction(spark: SparkSession, target: str, target_bytes: int) -> None:
+    """Note, beside the data, which files a compaction at ``target_bytes`` left, so a rerun can skip them."""
+    names = [_name(p) for p in read_table(spark, target).inputFiles()]
+    (spark.createDataFrame([(n, target_bytes) for n in names], "file string, target_bytes long")
+     .coalesce(1).write.mode("overwrite").json(f"{target}/_compaction"))
+
+
+def _compacted_files(spark: SparkSession, source: str, target_bytes: int) -> set[str]:
+    """Files that an earlier compaction at the same target wrote into ``source`` (empty if none)."""
+    try:
+        log = spark.read.schema("file string, target_bytes long").json(f"{source}/_compaction")
+        return {r["file"] for r in log.filter(F.col("target_bytes") == target_bytes).collect()}
+    except Exception:
+        return set()
+
+
 def cluster(spark: SparkSession, source: str, target: str, keys: Sequence[str],
             target_bytes: int = TARGET_FILE_BYTES, files: int | None = None) -> DataFrame:
     """Rewrite so that nearby key values share files: range-partition on ``keys``, sort within files.

@@ -271,8 +271,8 @@ l AS (SELECT cl.*, c.full_name,
         CAST(CAST(cl.quantity AS DOUBLE) * coalesce(p.unit_cost, 0.0) AS DECIMAL(18,6)) AS cost
       FROM clean_lines cl LEFT JOIN customers c USING (customer_id) LEFT JOIN products p USING (product_id)
       WHERE c.region = 'Europe')
-SELECT order_id, arg_min(order_date, line_id) AS order_date, arg_min(customer_id, line_id) AS customer_id,
-    arg_min(full_name, line_id) AS full_name, arg_min(status, line_id) AS status,
+SELECT order_id, arg_min_null(order_date, line_id) AS order_date, arg_min_null(customer_id, line_id) AS customer_id,
+    arg_min_null(full_name, line_id) AS full_name, arg_min_null(status, line_id) AS status,
     """ + sql_money("sum(net)") + """ AS revenue, """ + sql_money("sum(net - cost)") + """ AS profit
 FROM l GROUP BY order_id"""
 
@@ -426,7 +426,7 @@ def latest_order_per_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 LATEST_ORDER_PER_CUSTOMER_SQL = "WITH " + CLEAN_LINES + """,
-o AS (SELECT order_id, arg_min(order_ts, line_id) AS order_ts, arg_min(customer_id, line_id) AS customer_id,
+o AS (SELECT order_id, arg_min_null(order_ts, line_id) AS order_ts, arg_min_null(customer_id, line_id) AS customer_id,
         count(*) AS line_count, sum(net) AS rev FROM clean_lines GROUP BY order_id),
 r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_ts DESC, order_id DESC) AS rn FROM o)
 SELECT customer_id, order_id, order_ts, line_count, """ + sql_money("rev") + """ AS order_revenue FROM r WHERE rn = 1"""

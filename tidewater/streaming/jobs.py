@@ -46,7 +46,7 @@ def _start(df: DataFrame, path: str, checkpoint: str, trigger: dict, name: str):
 
 
 def _file_stream(spark: SparkSession, source: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(stream_path(source))
