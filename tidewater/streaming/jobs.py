@@ -10,25 +10,22 @@ Repeated deliveries are identical rows, so they share their event time;
 duplicates are dropped with ``dropDuplicates`` on (id, event time) under a
 watermark, which keeps the dedup state bounded by the watermark delay.
 
-Stateful results are written as change logs (append mode), never rewritten
-in place:
-
-- the daily summary keeps one state row per line (its counted version) and
-  appends +/- deltas per (order_date, region, category); the summary is the
-  sum of the deltas, so a correction retracts the line's earlier version;
-- the view counts keep one state row per (event_date, dashboard_id) and
-  append the key's new totals with a version number; the current counts are
-  the latest version per key.
+Aggregated results are written as change logs of additive deltas (append
+mode) and read as their sums, with partial aggregation before the shuffle:
+
+- the daily summary appends +1 for each counted line version and -1 when a
+  later delivery of the same line supersedes it, so corrections retract;
+- the view counts append +1 view per event and +1 viewer for the first view
+  of a (day, dashboard, viewer).
+
+All stateful steps are built-in operators (deduplication, stream-stream
+join) running in the JVM.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidewater.functions.money import money, ratio
 from tidewater.plans import retail
@@ -82,58 +79,42 @@ def stream_events_to_silver(spark: SparkSession, source: str, silver: str, quara
 
 # --- live daily summary ---------------------------------------------------------------------
 
-_DELTA_SCHEMA = ("order_date date, region string, category string, d_lines long, d_units long, "
-                 "d_rev decimal(18,6)")
-_LINE_STATE = ("ingested_at timestamp_ntz, counted boolean, order_date date, region string, category string, "
-               "units long, rev string")
-
-
-_DELTA_COLUMNS = ["order_date", "region", "category", "d_lines", "d_units", "d_rev"]
-
-
-def _line_deltas(key, batches, state):
-    """Per line: compare the newest delivery in this batch with the stored version; emit +/- deltas.
-
-    Plain Python on the few values of one line; pandas only for the output.
-    """
-    best = None
-    for pdf in batches:
-        at = pdf["ingested_at"].to_numpy()
-        i = int(at.argmax())
-        if best is None or at[i] > best[0]:
-            best = (at[i], bool(pdf["counted"].iat[i]), pdf["order_date"].iat[i], pdf["region"].iat[i],
-                    pdf["category"].iat[i], int(pdf["quantity"].iat[i]), pdf["net"].iat[i])
-    new_at = pd.Timestamp(best[0])
-    rows = []
-    if state.exists:
-        old_at, old_counted, o_date, o_region, o_cat, o_units, o_rev = state.get
-        if new_at <= pd.Timestamp(old_at):
-            return
-        if old_counted:
-            rows.append((o_date, o_region, o_cat, -1, -int(o_units), -Decimal(o_rev)))
-    _, counted, n_date, n_region, n_cat, qty, net = best
-    units = qty if counted else 0
-    if counted:
-        rows.append((n_date, n_region, n_cat, 1, units, net))
-    state.update((new_at.to_pydatetime(), counted, n_date, n_region, n_cat, units,
-                  str(net if counted else Decimal(0))))
-    if rows:
-        yield pd.DataFrame.from_records(rows, columns=_DELTA_COLUMNS)
+# Longest time, by ingestion, between two deliveries of one line that the
+# live summary reconciles. State is kept this long; the default keeps the
+# result exact for any realistic correction delay.
+CORRECTION_WINDOW = "3650 days"
 
 
 def stream_summary_changes(spark: SparkSession, source: str, customer_profiles: DataFrame, products: DataFrame,
-                           changes: str, checkpoint: str, max_files: int | None = None,
+                           changes: str, checkpoint: str, late: str = "1 day",
+                           correction_window: str = CORRECTION_WINDOW, max_files: int | None = None,
                            interval: str | None = None, wait: bool = True):
-    """Stream order lines into the summary's change log (one stateful row per line)."""
+    """Stream order lines into the summary's change log: +1 per counted version, -1 when it is superseded.
+
+    Exact copies are dropped on (line_id, ingested_at). A version is
+    superseded once a later delivery of the same line arrives, found by a
+    stream-stream left semi join of the versions with themselves (each left
+    row is emitted at most once). Summing the deltas leaves exactly each
+    line's latest version. Everything runs in the JVM.
+    """
     raw = _file_stream(spark, source, ORDER_LINES_SCHEMA, max_files)
     lines = retail.with_line_fields(raw)
     lines = retail.with_customer(lines, customer_profiles, cols=("region",))
     lines = retail.with_product(lines, products, cols=("category",))
     counted = (F.col("quantity") >= 1) & (F.col("status") == "completed")
-    slim = lines.select("line_id", "ingested_at", *SUMMARY_KEYS, "quantity", "net", counted.alias("counted"))
-    deltas = slim.groupBy("line_id").applyInPandasWithState(
-        _line_deltas, _DELTA_SCHEMA, _LINE_STATE, "append", GroupStateTimeout.NoTimeout)
-    q = _start(deltas, changes, f"{checkpoint}/changes", _trigger(interval),
+    versions = (lines.withColumn("_at", F.col("ingested_at").cast("timestamp")).withWatermark("_at", late)
+                .dropDuplicates(["line_id", "_at"])
+                .select("line_id", "_at", *SUMMARY_KEYS, F.col("quantity").cast("long").alias("units"), "net",
+                        counted.alias("counted")))
+    later = versions.select(F.col("line_id").alias("_later_line"), F.col("_at").alias("_later_at"))
+    cond = ((versions["line_id"] == later["_later_line"]) & (later["_later_at"] > versions["_at"])
+            & (later["_later_at"] <= versions["_at"] + F.expr(f"INTERVAL {correction_window}")))
+    superseded = versions.join(later, cond, "left_semi")
+    plus = versions.filter("counted").select(*SUMMARY_KEYS, F.lit(1).cast("long").alias("d_lines"),
+                                             F.col("units").alias("d_units"), F.col("net").alias("d_rev"))
+    minus = superseded.filter("counted").select(*SUMMARY_KEYS, F.lit(-1).cast("long").alias("d_lines"),
+                                                (-F.col("units")).alias("d_units"), (-F.col("net")).alias("d_rev"))
+    q = _start(plus.unionByName(minus), changes, f"{checkpoint}/changes", _trigger(interval),
                f"summary_changes_{abs(hash(changes)) % 10**8}")
     if wait:
         q.awaitTermination()
@@ -152,48 +133,28 @@ def summary_from_changes(changes: DataFrame) -> DataFrame:
 
 # --- dashboard view counts ---------------------------------------------------------------------
 
-_COUNT_SCHEMA = "event_date date, dashboard_id string, view_count long, unique_viewers long, version long"
-_COUNT_STATE = "view_count long, emails array<string>, version long"
-
-
-def _view_counts(key, batches, state):
-    """Add this batch's views of one (date, dashboard) to its totals and emit the new totals."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    if state.exists:
-        n, emails, version = state.get
-        emails = set(emails or [])
-    else:
-        n, emails, version = 0, set(), 0
-    for pdf in batches:
-        n += len(pdf)
-        emails.update(e for e in pdf["email"] if e is not None)
-    version += 1
-    state.update((n, sorted(emails), version))
-    day_end = pd.Timestamp(key[0]) + pd.Timedelta(days=1)
-    state.setTimeoutTimestamp(int(day_end.value // 1_000_000))
-    yield pd.DataFrame({"event_date": [key[0]], "dashboard_id": [key[1]], "view_count": [n],
-                        "unique_viewers": [len(emails)], "version": [version]})
-
-
 def stream_view_counts(spark: SparkSession, source: str, counts_log: str, checkpoint: str, late: str = "1 day",
                        max_files: int | None = None, interval: str | None = None, wait: bool = True):
     """Stream audit events into per-day dashboard view counts, exactly once across restarts.
 
-    A day's state is dropped once the watermark passes the end of the day,
-    after which its last emitted totals are final.
+    Redelivered events are dropped on (request_id, day); each remaining view
+    adds one view, and the first view of a (day, dashboard, viewer) adds one
+    unique viewer. Both are appended as deltas; the counts are their sums.
+    Dedup state is kept per day and dropped once the watermark passes it.
     """
     raw = _file_stream(spark, source, AUDIT_LOG_SCHEMA, max_files)
-    views = (raw.withColumn("_event", F.col("event_time").cast("timestamp"))
-             .withWatermark("_event", late).dropDuplicates(["request_id", "_event"])
+    views = (raw.withColumn("_day", F.date_trunc("day", F.col("event_time").cast("timestamp")))
+             .withWatermark("_day", late).dropDuplicates(["request_id", "_day"])
              .filter(F.col("action_name").isin(*VIEW_ACTIONS))
              .withColumn("dashboard_id", F.col("request_params")["dashboard_id"])
              .filter(F.col("dashboard_id").isNotNull())
-             .select("event_date", "dashboard_id", F.lower(F.trim("user_identity.email")).alias("email"), "_event"))
-    counts = views.groupBy("event_date", "dashboard_id").applyInPandasWithState(
-        _view_counts, _COUNT_SCHEMA, _COUNT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    q = _start(counts, counts_log, f"{checkpoint}/counts", _trigger(interval),
+             .select("event_date", "dashboard_id", F.lower(F.trim("user_identity.email")).alias("email"), "_day"))
+    view_deltas = views.select("event_date", "dashboard_id", F.lit(1).cast("long").alias("d_views"),
+                               F.lit(0).cast("long").alias("d_viewers"))
+    viewer_deltas = (views.filter(F.col("email").isNotNull()).dropDuplicates(["dashboard_id", "email", "_day"])
+                     .select("event_date", "dashboard_id", F.lit(0).cast("long").alias("d_views"),
+                             F.lit(1).cast("long").alias("d_viewers")))
+    q = _start(view_deltas.unionByName(viewer_deltas), counts_log, f"{checkpoint}/counts", _trigger(interval),
                f"view_counts_{abs(hash(counts_log)) % 10**8}")
     if wait:
         q.awaitTermination()
@@ -201,7 +162,6 @@ def stream_view_counts(spark: SparkSession, source: str, counts_log: str, checkp
 
 
 def current_view_counts(counts_log: DataFrame) -> DataFrame:
-    """The latest emitted totals per (event_date, dashboard_id)."""
-    latest = counts_log.groupBy("event_date", "dashboard_id").agg(
-        F.max_by(F.struct("view_count", "unique_viewers"), "version").alias("c"))
-    return latest.select("event_date", "dashboard_id", "c.view_count", "c.unique_viewers")
+    """Views and unique viewers per (event_date, dashboard_id): the sums of the logged deltas."""
+    return (counts_log.groupBy("event_date", "dashboard_id")
+            .agg(F.sum("d_views").alias("view_count"), F.sum("d_viewers").alias("unique_viewers")))
