@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import is_weekend, month_start
 from tidewater.functions.money import money, ratio
-from tidewater.operators.relational import broadcast_if_small
 from tidewater.plans import retail
 from tidewater.plans.sql_common import SALES, money as sql_money, ratio as sql_ratio
 from tidewater.sources.tables import Tables
@@ -148,10 +147,22 @@ def admission(df: DataFrame, grants: DataFrame, who: str) -> DataFrame:
     return matched.select(who, "region", "segment").distinct()
 
 
+# Most admission rows (grantee x region x segment) that are broadcast.
+ADMISSION_BROADCAST_ROWS = 1_000_000
+
+
 def _admit(df: DataFrame, adm: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the dataset to its admission table on (region, segment), nulls equal.
+
+    The admission table has few keys, so a shuffle join would put each
+    (region, segment) in one task. It is broadcast after counting it; only
+    beyond ``ADMISSION_BROADCAST_ROWS`` does the join shuffle, with
+    adaptive execution splitting the large keys.
+    """
     a = adm.withColumnRenamed("region", "a_region").withColumnRenamed("segment", "a_segment")
     cond = df["region"].eqNullSafe(a["a_region"]) & df["segment"].eqNullSafe(a["a_segment"])
-    out = df.join(broadcast_if_small(a), cond, how)
+    side = F.broadcast(a) if a.count() <= ADMISSION_BROADCAST_ROWS else a
+    out = df.join(side, cond, how)
     return out if how == "left_semi" else out.drop("a_region", "a_segment")
 
 

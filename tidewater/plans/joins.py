@@ -21,12 +21,16 @@ def _year(col: str, year: int, timestamp: bool = False):
 def customer_order_counts(spark: SparkSession, root: str, year: int = 2025) -> DataFrame:
     """Every customer with its count of completed lines in ``year``; COUNT(*) against COUNT(column)."""
     t = Tables(spark, root)
-    lines = (retail.completed(retail.clean_lines(t.order_lines)).filter(_year("order_date", year))
-             .select("customer_id", "line_id", "net"))
-    joined = t.customer_profiles.select("customer_id").join(lines, "customer_id", "left")
+    lines = retail.completed(retail.clean_lines(t.order_lines)).filter(_year("order_date", year))
+    # Lines are reduced to one row per customer before the left join, so a
+    # customer with a large share of the lines is combined map-side; the
+    # join's row count per customer is its line count, or 1 without lines.
+    per_customer = lines.groupBy("customer_id").agg(F.count("line_id").alias("n"), F.sum("net").alias("rev"))
+    joined = t.customer_profiles.select("customer_id").join(per_customer, "customer_id", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
     return (joined.groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("joined_rows"), F.count("line_id").alias("line_count"),
-                 F.sum("net").alias("rev"))
+            .agg(F.sum(F.greatest(n, F.lit(1).cast("long"))).alias("joined_rows"), F.sum(n).alias("line_count"),
+                 F.sum("rev").alias("rev"))
             .select("customer_id", "joined_rows", "line_count", money("rev").alias("revenue")))
 
 
@@ -155,9 +159,11 @@ def filtered_segment_revenue(spark: SparkSession, root: str, channel: str = "Onl
     t = Tables(spark, root)
     lines = retail.completed(retail.clean_lines(t.order_lines))
     lines = lines.filter((F.col("channel") == channel) & in_period("order_date", start, end, closed=True))
-    joined = lines.join(t.customer_profiles.select("customer_id", "segment"), "customer_id", "inner")
+    per_customer = lines.groupBy("customer_id").agg(F.count(F.lit(1)).alias("line_count"), F.sum("net").alias("rev"))
+    # Aggregated first: the join sees one row per customer, however hot.
+    joined = per_customer.join(t.customer_profiles.select("customer_id", "segment"), "customer_id", "inner")
     return (joined.groupBy("customer_id", "segment")
-            .agg(F.count(F.lit(1)).alias("line_count"), F.sum("net").alias("rev"))
+            .agg(F.sum("line_count").alias("line_count"), F.sum("rev").alias("rev"))
             .select("customer_id", "segment", "line_count", money("rev").alias("revenue")))
 
 

@@ -13,7 +13,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidewater.functions.dates import in_period, month_start, quarter_label, period_start
 from tidewater.functions.money import LINE_DECIMAL, count_if, money, ratio
@@ -44,13 +43,14 @@ def star_revenue_quarter(spark: SparkSession, root: str, start: str = "2024-07-0
                          end: str = "2024-10-01") -> DataFrame:
     """Flagship report for the third quarter of 2024.
 
-    The period filter is applied to the raw lines before the dedup window
-    only through ``order_ts``, which every delivery of a line shares, so it
-    is pushed into the Parquet scan.
+    The period applies to each line's latest delivery, so it is filtered
+    after the dedup: a correction could move a line's order_ts, and the
+    feed does not promise otherwise. The scan still reads only the eight
+    columns the report needs.
     """
     t = Tables(spark, root)
-    lines = t.order_lines.filter(in_period("order_ts", start, end, timestamp=True))
-    sales = retail.completed(retail.clean_lines(lines))
+    sales = retail.completed(retail.clean_lines(t.order_lines)).filter(
+        in_period("order_ts", start, end, timestamp=True))
     sales = retail.with_customer(sales, t.customer_profiles)
     sales = retail.with_product(sales, t.products, cols=("category",))
     return star_revenue(sales, start, end)
