@@ -244,3 +244,10 @@ def test_views_see_appended_rows(spark):
     lines_df(spark, [line(3, order_id=3)]).write.mode("append").parquet(path)
     spark.read.parquet(path).createOrReplaceTempView("t_lines")
     assert spark.table(name).first().line_count == before + 1
+
+
+def test_gold_table_is_documented_in_the_catalog(spark, sf0001):
+    medallion.gold_daily_revenue(spark, sf0001)
+    info = {r[0]: r for r in spark.sql("DESCRIBE TABLE EXTENDED gold_daily_revenue").collect()}
+    assert info["Comment"][1].startswith("Daily completed revenue")
+    assert info["revenue"][2] == "Net revenue after discount, rounded to cents"

@@ -133,3 +133,11 @@ def test_generated_sales_repeatable_for_seed(spark):
     b = generate_sales(spark, 500, seed=7, partitions=5)
     assert a.count() == 500 and a.exceptAll(b).count() == 0
     assert generate_sales(spark, 500, seed=8).exceptAll(a).count() > 0
+
+
+def test_metric_query_by_display_name_and_formatted(spark):
+    m = _metric_fixture(spark)
+    out = m.query(["Region"], ["Revenue", "margin_pct"], formatted=True)
+    assert out.columns == ["Region", "Revenue", "margin_pct"]
+    europe = out.filter("Region = 'Europe'").first()
+    assert (europe["Revenue"], europe["margin_pct"]) == ("$120.00", "66.7%")

@@ -120,13 +120,16 @@ class Metrics:
               where: Column | None = None, where_needs: Sequence[str] = (), filters: Sequence[str] = (),
               having: Callable[[Mapping[str, Column]], Column] | None = None,
               order_by: Callable[[Mapping[str, Column]], Sequence[Column]] | None = None,
-              field_needs: Sequence[str] = ()) -> DataFrame:
+              field_needs: Sequence[str] = (), formatted: bool = False) -> DataFrame:
         """Evaluate ``measures`` grouped by ``fields``.
 
         Order: source, needed joins, filters, field expressions, aggregation,
         derived measures, measure filter (``having``), sort. ``having`` and
-        ``order_by`` receive the unrounded measure values by name.
+        ``order_by`` receive the unrounded measure values by name. Fields and
+        measures may be named by name, display name or synonym; with
+        ``formatted`` the result is rendered for display.
         """
+        measures = [self.measure(n).name for n in measures]
         keys: list[str] = []
         field_cols: list[Column] = []
         needs: set[str] = set(field_needs) | set(where_needs)
@@ -171,8 +174,30 @@ class Metrics:
             out = out.filter(having(raw))
         if order_by is not None:
             out = out.orderBy(*order_by(raw))
-        return out.select(*keys, *[_format(raw[self.measure(n).name], self.measure(n).fmt).alias(n)
-                                   for n in measures])
+        result = out.select(*keys, *[_format(raw[self.measure(n).name], self.measure(n).fmt).alias(n)
+                                     for n in measures])
+        return self.formatted(result, keys, measures) if formatted else result
+
+    def formatted(self, result: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """Render a query result for display: display names, currency and percent text.
+
+        Money measures become ``$1,234.56``, measures published as percents
+        (``ratio1`` on a ``_pct`` name) become ``12.3%``, fields keep their
+        values; columns are titled with their display names where defined.
+        """
+        cols = []
+        for k in keys:
+            fd = next((f for f in self.fields if f.name == k), None)
+            cols.append(F.col(k).alias(fd.display if fd and fd.display else k))
+        for n in measures:
+            m = self.measure(n)
+            c = F.col(n)
+            if m.fmt.startswith("money"):
+                c = F.concat(F.when(c < 0, "-$").otherwise("$"), F.format_number(F.abs(c), int(m.fmt[5:] or 2)))
+            elif m.fmt.startswith("ratio") and n.endswith("_pct"):
+                c = F.concat(F.format_number(c, int(m.fmt[5:])), F.lit("%"))
+            cols.append(c.alias(m.display or n))
+        return result.select(*cols)
 
 
 def join_key_report(dims: Sequence[tuple[str, DataFrame, str]], fact: DataFrame) -> DataFrame:
