@@ -191,10 +191,14 @@ def test_compaction_keeps_rows_lowers_file_count_and_is_idempotent(spark):
     assert upkeep.table_health(upkeep.read_table(spark, out1)).first().file_count == 3
     out2 = f"{_scratch()}/c2"
     done = upkeep.compact(spark, out1, out2, target_bytes)
-    assert done["rewritten_files"] == 0
+    assert done["rewritten_files"] == 0 and not os.path.exists(out2)
+    assert _same(upkeep.read_compacted(spark, done), upkeep.read_table(spark, src))
     partial = upkeep.compact(spark, src, f"{_scratch()}/c3", target_bytes * 100,
                              where=F.col("order_id") < 300)
-    assert partial["rewritten_files"] == 3 and partial["copied_files"] == 8
+    assert partial["rewritten_files"] == 3 and partial["written_files"] == 1 and partial["kept_files"] == 8
+    assert _same(upkeep.read_compacted(spark, partial), upkeep.read_table(spark, src))
+    untouched = [f for f in partial["files"] if f.startswith("file:" + src) or f.startswith(src)]
+    assert len(untouched) == 8
 
 
 def test_clustering_makes_a_quarter_filter_skip_files(spark):

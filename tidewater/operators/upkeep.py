@@ -89,28 +89,18 @@ def _measure(df: DataFrame) -> tuple[int, int]:
     return (row["file_count"] or 0), (row["total_bytes"] or 0)
 
 
-def _copy_files(spark: SparkSession, paths: Sequence[str], target: str) -> None:
-    """Copy whole files (no decode) into ``target`` through the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    dst = jvm.org.apache.hadoop.fs.Path(target)
-    fs = dst.getFileSystem(conf)
-    fs.mkdirs(dst)
-    for p in paths:
-        src = jvm.org.apache.hadoop.fs.Path(p)
-        jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, fs,
-                                               jvm.org.apache.hadoop.fs.Path(target + "/" + src.getName()),
-                                               False, conf)
-
-
 def compact(spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES,
             where: Column | None = None) -> dict:
-    """Rewrite ``source`` into ``target`` as the fewest files of about ``target_bytes``.
-
-    With ``where``, only files holding matching rows are rewritten; the
-    others are copied unchanged. When the table (or the filtered part) is
-    already at its minimal file count nothing is rewritten and the files
-    are copied as they are. Returns what was done.
+    """Rewrite the small files of ``source`` into ``target`` as the fewest files of about ``target_bytes``.
+
+    With ``where``, only files holding matching rows are rewritten. Files
+    that are not rewritten stay where they are, untouched: no bytes pass
+    through the driver. The result lists every data file of the compacted
+    table (``files``: new files in ``target`` plus the untouched originals);
+    ``read_compacted`` reads it. When the chosen files are already at their
+    minimal count, or were written by an earlier compaction at the same
+    target size, nothing is rewritten. Only file names and sizes reach the
+    driver.
     """
     df = read_table(spark, source)
     files = file_sizes(df)
@@ -128,16 +118,19 @@ def compact(spark: SparkSession, source: str, target: str, target_bytes: int = T
     rewrite = len(chosen_paths) > n and not (already and {_name(p) for p in all_paths} <= already)
     chosen_set = set(chosen_paths)
     keep = [p for p in all_paths if p not in chosen_set] if rewrite else all_paths
+    written: list[str] = []
     if rewrite:
         part = df.filter(F.col("_metadata.file_path").isin(chosen_paths)) if where is not None else df
         part.repartition(n).write.mode("overwrite").parquet(target)
-        if keep:
-            _copy_files(spark, keep, target)
-    else:
-        _copy_files(spark, keep, target)
-    _record_compaction(spark, target, target_bytes)
-    return {"rewritten_files": len(chosen_paths) if rewrite else 0, "written_files": n if rewrite else 0,
-            "copied_files": len(keep)}
+        _record_compaction(spark, target, target_bytes)
+        written = read_table(spark, target).inputFiles()
+    return {"rewritten_files": len(chosen_paths) if rewrite else 0, "written_files": len(written),
+            "kept_files": len(keep), "files": list(written) + keep}
+
+
+def read_compacted(spark: SparkSession, result: dict) -> DataFrame:
+    """The rows of a compacted table from ``compact``'s result."""
+    return spark.read.parquet(*result["files"])
 
 
 def _name(path: str) -> str:

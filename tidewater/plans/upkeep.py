@@ -51,8 +51,7 @@ def compact_table(spark: SparkSession, root: str, target_mb: int = 128) -> DataF
     """Compact the order-line table into a new folder; returns the rewritten table's rows."""
     source, _ = _lines(spark, root)
     target = f"{work_dir(spark, 'compacted')}/order_lines"
-    upkeep.compact(spark, source, target, target_mb * upkeep.MB)
-    return upkeep.read_table(spark, target)
+    return upkeep.read_compacted(spark, upkeep.compact(spark, source, target, target_mb * upkeep.MB))
 
 
 def cluster_table(spark: SparkSession, root: str, keys: tuple[str, ...] = ("order_ts", "customer_id")) -> DataFrame:
