@@ -255,3 +255,16 @@ def test_gold_table_is_documented_in_the_catalog(spark, sf0001):
     info = {r[0]: r for r in spark.sql("DESCRIBE TABLE EXTENDED gold_daily_revenue").collect()}
     assert info["Comment"][1].startswith("Daily completed revenue")
     assert info["revenue"][2] == "Net revenue after discount, rounded to cents"
+
+
+def test_reports_can_read_the_silver_table(spark, sf0001):
+    from tidewater.plans import retail
+    t = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("order_lines", "customer_profiles", "products")}
+    silver_path = f"{_scratch()}/silver"
+    medallion.silver_lines(t["order_lines"]).write.parquet(silver_path)
+    cols = ["line_id", "order_id", "order_date", "region", "segment", "category", "channel", "net", "cost", "profit"]
+    raw = retail.sales_dataset(t["order_lines"], t["customer_profiles"], t["products"]).select(*cols)
+    silver = retail.sales_dataset(spark.read.parquet(silver_path), t["customer_profiles"], t["products"],
+                                  from_silver=True).select(*cols)
+    assert _same(raw, silver)
+    assert "Window" not in silver._jdf.queryExecution().executedPlan().toString()

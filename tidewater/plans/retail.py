@@ -40,6 +40,16 @@ def clean_lines(order_lines: DataFrame) -> DataFrame:
     return with_line_fields(latest_lines(order_lines).filter(F.col("quantity") >= 1))
 
 
+def clean_lines_from_silver(silver: DataFrame) -> DataFrame:
+    """Clean lines read from a stored silver table instead of recomputed from the raw feed.
+
+    Silver already holds one current row per line with clean text, so this
+    is a projection: no shuffle. The exact net is recomputed from quantity,
+    price and discount (silver keeps only the rounded amount).
+    """
+    return silver.withColumn("net", net_revenue("quantity", "unit_price", "discount_pct"))
+
+
 def completed(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("status") == "completed")
 
@@ -90,8 +100,13 @@ def with_cost(lines: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()
     return out.withColumn("cost", cost).withColumn("profit", F.col("net") - F.col("cost")).drop("unit_cost")
 
 
-def sales_dataset(order_lines: DataFrame, customer_profiles: DataFrame, products: DataFrame) -> DataFrame:
-    """Completed clean lines with region, segment, category, department, cost and profit."""
-    lines = completed(clean_lines(order_lines))
+def sales_dataset(order_lines: DataFrame, customer_profiles: DataFrame, products: DataFrame,
+                  from_silver: bool = False) -> DataFrame:
+    """Completed clean lines with region, segment, category, department, cost and profit.
+
+    With ``from_silver`` the first argument is the stored silver table and
+    the per-line dedup is not recomputed.
+    """
+    lines = completed(clean_lines_from_silver(order_lines) if from_silver else clean_lines(order_lines))
     lines = with_customer(lines, customer_profiles)
     return with_cost(lines, products, extra=("category", "department"))
