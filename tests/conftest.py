@@ -12,8 +12,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tidewater.session import get_session  # noqa: E402
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -24,6 +22,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tidewater.session import get_session
     scratch = tempfile.mkdtemp(prefix="tidewater-tests-")
     session = get_session(
         "tidewater-tests", master="local[4]", shuffle_partitions=8,
@@ -79,12 +78,15 @@ def rows_of_duck(con, sql):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _order_key(row):
+    return tuple((x is None, str(type(x)), str(x)) for x in row)
+
+
 def assert_same_rows(spark_df, con, sql, ordered: bool = False):
     got = rows_of_spark(spark_df)
     want = rows_of_duck(con, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if not ordered:
-        key = lambda r: tuple((x is None, str(type(x)), str(x)) for x in r)
-        got, want = sorted(got, key=key), sorted(want, key=key)
+        got, want = sorted(got, key=_order_key), sorted(want, key=_order_key)
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"

@@ -68,7 +68,8 @@ def test_profile_merge_order_deletes_and_incremental_batches(spark):
         [(1, "a@x.invalid", "Consumer", "Europe", ("Gold",)), (2, "b@x.invalid", "Consumer", "Europe", ("Gold",)),
          (3, "c@x.invalid", "Consumer", "Europe", ("Gold",))],
         "customer_id long, email string, segment string, region string, preferences struct<loyalty_tier:string>")
-    t = lambda d, h=0: dt.datetime(2025, 1, d, h)
+    def t(d, h=0):
+        return dt.datetime(2025, 1, d, h)
     changes = spark.createDataFrame([
         (10, 1, "update", t(2), t(2), None, None, "new@x.invalid", None),
         (11, 1, "UPDATE", t(3), t(9), "Corporate", None, None, None),
