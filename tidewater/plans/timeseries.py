@@ -7,11 +7,11 @@ each window partition stays small however large the line table grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import in_period, week_start
-from tidewater.functions.money import money
+from tidewater.functions.money import money, ratio
 from tidewater.operators import windows
 from tidewater.plans import retail
 from tidewater.plans.sql_common import CLEAN_LINES, half_up as sql_half_up, money as sql_money, ratio as sql_ratio
@@ -151,3 +151,48 @@ def top_region_per_week(spark: SparkSession, root: str) -> DataFrame:
 TOP_REGION_PER_WEEK_SQL = _WEEKLY + """,
 r AS (SELECT *, rank() OVER (PARTITION BY week_start ORDER BY rev DESC) AS rk FROM wk WHERE region IS NOT NULL)
 SELECT week_start, region, """ + sql_money("rev") + """ AS revenue FROM r WHERE rk = 1"""
+
+
+def order_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """One row per calendar day from the first to the last order date of the feed, with its calendar parts.
+
+    The span comes from one aggregate over the feed; the days are generated
+    on the executors by exploding a date sequence.
+    """
+    from tidewater.sources.generate import date_dimension
+    span = Tables(spark, root).order_lines.agg(F.min("order_ts").alias("lo"), F.max("order_ts").alias("hi")).first()
+    return date_dimension(spark, span["lo"].date(), span["hi"].date())
+
+
+ORDER_CALENDAR_SQL = """
+SELECT d AS date_key, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+    CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day, strftime(d, '%B') AS month_name,
+    strftime(d, '%A') AS day_name, CAST(weekofyear(d) AS INTEGER) AS week_of_year
+FROM (SELECT CAST(unnest(generate_series(CAST(min(order_ts) AS DATE), CAST(max(order_ts) AS DATE),
+                                          INTERVAL 1 DAY)) AS DATE) AS d FROM order_lines)"""
+
+
+def rolling_7_calendar_day_revenue(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Per region and day with sales: revenue over the ``days`` calendar days ending that day, and its daily mean.
+
+    Days without sales count as zero, so the mean divides by the calendar
+    days in the frame (fewer at the start of a region's series). A range
+    frame over day numbers does this without materialising the empty days.
+    """
+    daily = daily_series(_completed_with_region(spark, root)).withColumn("day_no", F.unix_date("order_date"))
+    w = Window.partitionBy("region").orderBy("day_no")
+    frame = w.rangeBetween(1 - days, 0)
+    first_day = F.min("day_no").over(Window.partitionBy("region"))
+    span = F.least(F.lit(days), F.col("day_no") - first_day + 1)
+    out = daily.withColumn("window_rev", F.sum("rev").over(frame)).withColumn("span", span)
+    return out.select("order_date", "region", money("rev").alias("revenue"),
+                      money("window_rev").alias(f"revenue_{days}d"),
+                      ratio("window_rev", "span", 2).alias(f"avg_daily_{days}d"))
+
+
+ROLLING_7_CALENDAR_DAY_REVENUE_SQL = _DAILY + """,
+n AS (SELECT *, CAST(order_date - DATE '1970-01-01' AS BIGINT) AS day_no FROM d)
+SELECT order_date, region, """ + sql_money("rev") + """ AS revenue,
+    """ + sql_money("sum(rev) OVER w") + """ AS revenue_7d,
+    """ + sql_ratio("sum(rev) OVER w", "least(7, day_no - min(day_no) OVER (PARTITION BY region) + 1)", 2) + """ AS avg_daily_7d
+FROM n WINDOW w AS (PARTITION BY region ORDER BY day_no RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"""
