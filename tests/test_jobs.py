@@ -269,3 +269,25 @@ def test_reports_can_read_the_silver_table(spark, sf0001):
                                   from_silver=True).select(*cols)
     assert _same(raw, silver)
     assert "Window" not in silver._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bronze_sample_orders_repeat_every_twentieth_key_with_one_ingestion_time(spark, sf0001):
+    from conftest import duck, rows_of_duck, rows_of_spark
+    from tidewater.plans import catalog_orders
+    bronze = catalog_orders.tpch_bronze_orders(spark, sf0001)
+    assert bronze.select("_ingested_at").distinct().count() == 1
+    got = sorted(rows_of_spark(bronze.drop("_ingested_at")), key=str)
+    want = sorted(rows_of_duck(duck(sf0001), catalog_orders.BRONZE_ORDER_ROWS_SQL), key=str)
+    assert got == want
+
+
+def test_skipping_report_counts_files_and_matching_rows(spark):
+    from tidewater.plans.upkeep import skipping
+    df = upkeep.read_table(spark, _fragmented(spark))
+    out = {r.filter_name: r for r in skipping(df).collect()}
+    assert set(out) == {"q3_2025", "guest"}
+    assert all(r.files_total == 11 for r in out.values())
+    q3 = df.filter((F.col("order_ts") >= dt.datetime(2025, 7, 1)) & (F.col("order_ts") < dt.datetime(2025, 10, 1)))
+    assert out["q3_2025"].rows_matching == q3.count()
+    assert out["guest"].rows_matching == df.count()          # every test line has customer 10
+    assert out["guest"].skip_share == 0.0
