@@ -141,3 +141,23 @@ def test_metric_query_by_display_name_and_formatted(spark):
     assert out.columns == ["Region", "Revenue", "margin_pct"]
     europe = out.filter("Region = 'Europe'").first()
     assert (europe["Revenue"], europe["margin_pct"]) == ("$120.00", "66.7%")
+
+
+def test_hot_key_split_join_equals_plain_join(spark):
+    from tidewater.operators.relational import hot_key_join, hot_keys
+    # Customer 10 holds most lines, like a guest account; 77 is unknown to the dimension.
+    rows = [line(i, order_id=i, customer_id=10) for i in range(1, 60)]
+    rows += [line(100 + i, order_id=100 + i, customer_id=11 + i % 5) for i in range(20)]
+    rows += [line(200, order_id=200, customer_id=77)]
+    lines = retail.clean_lines(lines_df(spark, rows))
+    customers = customers_df(spark, [(10, "Guest", "Consumer", "Europe")] +
+                             [(11 + k, f"C{k}", "Corporate", "Asia Pacific") for k in range(5)])
+    assert [r.customer_id for r in hot_keys(lines, "customer_id", min_share=0.3).collect()] == [10]
+    plain = retail.with_customer(lines, customers)
+    split = retail.with_customer(lines, customers, cap=0)
+    assert "Union" in split._jdf.queryExecution().optimizedPlan().toString()
+    assert plain.count() == split.count() == 80
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    direct = hot_key_join(lines, retail.customer_dim(customers).select("customer_id", "region"), "customer_id",
+                          "inner", min_share=0.3)
+    assert direct.count() == 79

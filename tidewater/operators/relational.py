@@ -98,6 +98,38 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str] | Colum
     return fact.join(broadcast_if_small(dim, cap), on, how)
 
 
+# Most keys treated as hot by ``hot_key_join``; their dimension rows are broadcast.
+HOT_KEY_LIMIT = 1000
+
+
+def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001, limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """The at most ``limit`` keys holding more than ``min_share`` of the fact's rows (exact counts).
+
+    Counts are combined partially before the shuffle, and only the top
+    ``limit`` keys per partition travel to the final top-k.
+    """
+    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = F.sum("_rows").over(Window.partitionBy())
+    top = counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(limit)
+    return top.withColumn("_share", F.col("_rows") / total).filter(F.col("_share") > min_share).select(key)
+
+
+def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                 min_share: float = 0.001, limit: int = HOT_KEY_LIMIT) -> DataFrame:
+    """Many-to-one join that splits off keys holding a large share of the fact.
+
+    Rows of hot keys join a broadcast of just those keys' dimension rows
+    (at most ``limit`` keys, so the broadcast has a fixed bound); all other
+    rows take an ordinary shuffle join, where no partition is dominated by
+    one key. The two parts are unioned. ``how`` is ``inner`` or ``left``.
+    """
+    hot = F.broadcast(hot_keys(fact, key, min_share, limit))
+    hot_dim = dim.join(hot, key, "left_semi")
+    part_hot = fact.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key, how)
+    part_cold = fact.join(hot, key, "left_anti").join(dim, key, how)
+    return part_hot.unionByName(part_cold)
+
+
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]],
               how: str = "left") -> DataFrame:
     """Join a fact to several dimensions in turn."""

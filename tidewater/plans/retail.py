@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.money import LINE_DECIMAL, net_revenue
 from tidewater.functions.text import CHANNELS, REGIONS, canonical, folded
-from tidewater.operators.relational import broadcast_if_small, qualify
+from tidewater.operators.relational import (BROADCAST_CAP_BYTES, broadcast_if_small, estimated_bytes,
+                                            hot_key_join, qualify)
 
 
 def latest_lines(order_lines: DataFrame) -> DataFrame:
@@ -74,15 +75,26 @@ def store_dim(stores: DataFrame) -> DataFrame:
 
 
 def with_customer(lines: DataFrame, customer_profiles: DataFrame,
-                  cols: tuple[str, ...] = ("region", "segment")) -> DataFrame:
+                  cols: tuple[str, ...] = ("region", "segment"), cap: int = BROADCAST_CAP_BYTES) -> DataFrame:
     """Left-join the customer attributes; unknown customers get nulls.
 
     The customer table grows with the data, so it is broadcast only when its
-    size estimate is small; otherwise the join shuffles and adaptive
-    execution splits the partition of a hot customer.
+    size estimate is under ``cap``. Beyond that the join shuffles, and
+    customers holding a large share of the lines (such as a guest account)
+    are split off and joined against a broadcast of just their rows.
     """
     dim = customer_dim(customer_profiles).select("customer_id", *cols)
-    return lines.join(broadcast_if_small(dim), "customer_id", "left")
+    try:
+        small = estimated_bytes(dim) <= cap
+    except Exception:
+        small = False
+    if small:
+        return lines.join(F.broadcast(dim), "customer_id", "left")
+    if lines.isStreaming:
+        # A stream cannot be counted ahead of the join; each micro-batch joins
+        # the static table, and adaptive execution splits hot partitions.
+        return lines.join(dim, "customer_id", "left")
+    return hot_key_join(lines, dim, "customer_id", "left")
 
 
 def with_product(lines: DataFrame, products: DataFrame,
