@@ -12,13 +12,13 @@ are never summed across finer groups.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field as dc_field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.money import half_up, money
-from tidewater.operators.relational import broadcast_if_small
+from tidewater.operators.relational import dimension_join
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,6 @@ class Metrics:
     fields: tuple[Field, ...] = ()
     measures: tuple[Measure, ...] = ()
     filters: tuple[Filter, ...] = ()
-    source_columns: tuple[str, ...] = dc_field(default=())
 
     # -- definition ---------------------------------------------------------------
     def extend(self, measures: Sequence[Measure] = (), fields: Sequence[Field] = (),
@@ -152,7 +151,7 @@ class Metrics:
         df = self.source
         for j in self.joins:
             if j.name in needs:
-                df = df.join(broadcast_if_small(j.df.select(j.on, *j.columns)), j.on, "left")
+                df = dimension_join(df, j.df.select(j.on, *j.columns), j.on, "left")
         for nf in named_filters:
             df = df.filter(nf.expr())
         if where is not None:

@@ -130,6 +130,25 @@ def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
     return part_hot.unionByName(part_cold)
 
 
+def dimension_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
+                   cap: int = BROADCAST_CAP_BYTES) -> DataFrame:
+    """Many-to-one join of a fact to a dimension that may grow with the data.
+
+    Broadcast when the dimension's size estimate is under ``cap``; otherwise
+    split hot keys off (``hot_key_join``). A streaming fact, which cannot be
+    counted ahead of the join, joins the static dimension directly.
+    """
+    try:
+        small = estimated_bytes(dim) <= cap
+    except Exception:
+        small = False
+    if small:
+        return fact.join(F.broadcast(dim), key, how)
+    if fact.isStreaming:
+        return fact.join(dim, key, how)
+    return hot_key_join(fact, dim, key, how)
+
+
 def star_join(fact: DataFrame, dims: Sequence[tuple[DataFrame, str | Sequence[str]]],
               how: str = "left") -> DataFrame:
     """Join a fact to several dimensions in turn."""

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.money import LINE_DECIMAL, net_revenue
 from tidewater.functions.text import CHANNELS, REGIONS, canonical, folded
-from tidewater.operators.relational import (BROADCAST_CAP_BYTES, broadcast_if_small, estimated_bytes,
-                                            hot_key_join, qualify)
+from tidewater.operators.relational import BROADCAST_CAP_BYTES, broadcast_if_small, dimension_join, qualify
 
 
 def latest_lines(order_lines: DataFrame) -> DataFrame:
@@ -84,17 +83,7 @@ def with_customer(lines: DataFrame, customer_profiles: DataFrame,
     are split off and joined against a broadcast of just their rows.
     """
     dim = customer_dim(customer_profiles).select("customer_id", *cols)
-    try:
-        small = estimated_bytes(dim) <= cap
-    except Exception:
-        small = False
-    if small:
-        return lines.join(F.broadcast(dim), "customer_id", "left")
-    if lines.isStreaming:
-        # A stream cannot be counted ahead of the join; each micro-batch joins
-        # the static table, and adaptive execution splits hot partitions.
-        return lines.join(dim, "customer_id", "left")
-    return hot_key_join(lines, dim, "customer_id", "left")
+    return dimension_join(lines, dim, "customer_id", "left", cap)
 
 
 def with_product(lines: DataFrame, products: DataFrame,
