@@ -105,12 +105,14 @@ def compact(spark: SparkSession, source: str, target: str, target_bytes: int = T
     df = read_table(spark, source)
     files = file_sizes(df)
     if where is not None:
-        hit = (df.filter(where).select(F.col("_metadata.file_path").alias("file_path")).distinct())
-        chosen = files.join(hit, "file_path", "left_semi")
+        hits = df.select(F.col("_metadata.file_path").alias("file_path"), where.alias("_hit")) \
+            .groupBy("file_path").agg(F.max(F.col("_hit").cast("int")).alias("_hit"))
+        files = files.join(hits, "file_path", "left")
     else:
-        chosen = files
-    chosen_rows = chosen.select("file_path", "size").collect()
-    all_paths = [r["file_path"] for r in files.select("file_path").collect()]
+        files = files.withColumn("_hit", F.lit(1))
+    listing = files.select("file_path", "size", "_hit").collect()   # one row per data file
+    all_paths = [r["file_path"] for r in listing]
+    chosen_rows = [r for r in listing if r["_hit"] == 1]
     chosen_paths = [r["file_path"] for r in chosen_rows]
     total = sum(r["size"] for r in chosen_rows)
     n = target_file_count(total, target_bytes)
