@@ -291,3 +291,19 @@ def test_skipping_report_counts_files_and_matching_rows(spark):
     assert out["q3_2025"].rows_matching == q3.count()
     assert out["guest"].rows_matching == df.count()          # every test line has customer 10
     assert out["guest"].skip_share == 0.0
+
+
+def test_profile_merge_first_run_without_changes_then_changes(spark):
+    # Made-up customer rows and changes for the test.
+    target = spark.createDataFrame([(1, "a@x.invalid", "Consumer", "Europe", ("Gold",))],
+                                   "customer_id long, email string, segment string, region string, "
+                                   "preferences struct<loyalty_tier:string>")
+    schema = ("update_id long, customer_id long, op string, changed_at timestamp_ntz, received_at timestamp_ntz, "
+              "segment string, region string, email string, loyalty_tier string")
+    store = f"{_scratch()}/profiles"
+    first = medallion.apply_profile_changes(spark, target, spark.createDataFrame([], schema), store)
+    assert [(r.customer_id, r.segment, r.last_changed_at) for r in first.collect()] == [(1, "Consumer", None)]
+    ts = dt.datetime(2025, 2, 1)
+    changes = spark.createDataFrame([(1, 1, "UPDATE", ts, ts, "Corporate", None, None, None)], schema)
+    second = medallion.apply_profile_changes(spark, target, changes, store)
+    assert [(r.customer_id, r.segment, r.last_changed_at) for r in second.collect()] == [(1, "Corporate", ts)]
