@@ -23,6 +23,7 @@ from tidewater.sources.tables import Tables
 
 
 def dashboard_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """The dataset behind the sales dashboard: completed clean lines with customer and product fields."""
     t = Tables(spark, root)
     return retail.sales_dataset(t.order_lines, t.customer_profiles, t.products)
 
@@ -41,6 +42,7 @@ def apply_filters(df: DataFrame, *scopes: dict[str, Sequence[str]]) -> DataFrame
 
 
 def widget_data(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of a bar widget: revenue and distinct orders per category."""
     rows = widget_rows(dashboard_dataset(spark, root), ["category"],
                        {"rev": F.sum("net"), "order_count": F.count_distinct("order_id")})
     return rows.select("category", money("rev").alias("revenue"), "order_count")
@@ -52,6 +54,7 @@ FROM sales GROUP BY category"""
 
 
 def dashboard_filtered_widgets(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and lines per region and channel after global, page and widget filters."""
     df = apply_filters(dashboard_dataset(spark, root), {"region": ["Europe", "North America"]},
                        {"channel": ["Online", "Mobile"]}, {"category": ["Electronics", "Toys"]})
     rows = widget_rows(df, ["region", "channel"], {"rev": F.sum("net"), "line_count": F.count(F.lit(1))})
@@ -98,6 +101,7 @@ def drill(df: DataFrame, selection: dict[str, object]) -> DataFrame:
 
 
 def drill_through(spark: SparkSession, root: str, region: str = "Europe") -> DataFrame:
+    """Monthly revenue by category for the region selected on another widget."""
     df = drill(dashboard_dataset(spark, root), {"region": region})
     return (df.groupBy(month_start("order_date").alias("order_month"), "category")
             .agg(F.sum("net").alias("rev")).select("order_month", "category", money("rev").alias("revenue")))
@@ -173,6 +177,7 @@ def rows_for(df: DataFrame, grants: DataFrame, viewer: str) -> DataFrame:
 
 
 def rows_for_viewer(spark: SparkSession, root: str, viewer: str = "viewer01@corp.example") -> DataFrame:
+    """The dataset rows one viewer is entitled to, with each line's rounded net revenue."""
     t = Tables(spark, root)
     rows = rows_for(dashboard_dataset(spark, root), t.viewer_access, viewer)
     return rows.select("line_id", "order_date", "region", "segment", "category", money("net").alias("net_revenue"))

@@ -40,6 +40,7 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def value_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored value of the searchable columns with its row count."""
     return value_dictionary_of(_tables(spark, root), SEARCHABLE)
 
 
@@ -80,6 +81,7 @@ def match_terms(spark: SparkSession, terms: Sequence[str], dictionary: DataFrame
 
 
 def match_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The stored value each search term maps to: exact, by synonym, by edit distance, or none."""
     return match_terms(spark, SEARCH_TERMS, value_dictionary(spark, root), SYNONYMS)
 
 
@@ -91,6 +93,7 @@ def sample_values_of(dictionary: DataFrame, k: int) -> DataFrame:
 
 
 def sample_values(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent values of each searchable column."""
     return sample_values_of(value_dictionary(spark, root), k)
 
 

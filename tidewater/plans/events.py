@@ -62,6 +62,7 @@ def write_silver_events(events: DataFrame, silver: str, quarantine: str) -> Data
 
 
 def raw_events_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Typed silver events (one per event_id) with unparsed payloads quarantined; returns silver."""
     base = work_dir(spark, "silver_events")
     raw = Tables(spark, root).raw_events.dropDuplicates(["event_id"])
     return write_silver_events(raw, f"{base}/silver", f"{base}/quarantine")
@@ -106,6 +107,7 @@ def purchase_totals(events: DataFrame) -> DataFrame:
 
 
 def purchase_line_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each purchase event's amount, quantity and amount x quantity."""
     return purchase_totals(Tables(spark, root).raw_events)
 
 

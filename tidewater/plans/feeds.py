@@ -26,6 +26,7 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
 
 
 def sensor_dedup_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Sensor readings without resent copies, written as a table; returns the stored rows."""
     t = Tables(spark, root)
     return save_table(dedup_readings(t.sensor_readings), f"{work_dir(spark, 'sensor_dedup')}/readings")
 
@@ -66,6 +67,7 @@ def first_deliveries(order_lines: DataFrame, since: str) -> DataFrame:
 
 
 def clean_transactions(spark: SparkSession, root: str, since: str = "2024-01-01") -> DataFrame:
+    """Order lines since ``since``: first delivery per line with its undiscounted line total."""
     return first_deliveries(Tables(spark, root).order_lines, since)
 
 

@@ -17,6 +17,7 @@ from tidewater.plans import views, usage, events
 
 
 def stream_raw_events_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the event table into typed silver events with a checkpoint; returns silver."""
     base = work_dir(spark, "stream_silver_events")
     jobs.stream_events_to_silver(spark, table_path(root, "raw_events"), f"{base}/silver", f"{base}/quarantine",
                                  f"{base}/_checkpoints")
@@ -27,6 +28,7 @@ STREAM_RAW_EVENTS_TO_SILVER_SQL = events.RAW_EVENTS_FLATTEN_SQL
 
 
 def streaming_refresh_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the order lines into the daily summary's change log; returns the summary."""
     t = Tables(spark, root)
     base = work_dir(spark, "stream_daily_summary")
     jobs.stream_summary_changes(spark, table_path(root, "order_lines"), t.customer_profiles, t.products,
@@ -38,6 +40,7 @@ STREAMING_REFRESH_DAILY_SUMMARY_SQL = views.MATERIALIZE_DAILY_SUMMARY_SQL
 
 
 def stream_dashboard_view_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream audit events into per-day dashboard view counts; returns the current counts."""
     base = work_dir(spark, "stream_view_counts")
     jobs.stream_view_counts(spark, table_path(root, "audit_log"), f"{base}/counts", f"{base}/_checkpoints")
     return jobs.current_view_counts(spark.read.parquet(f"{base}/counts"))

@@ -72,6 +72,7 @@ def _metrics(spark: SparkSession, root: str) -> Metrics:
 
 
 def metric_revenue_by_region_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Shared sales measures by region and channel."""
     return _metrics(spark, root).query(["region", "channel"],
                                        ["revenue", "profit", "order_count", "avg_order_value", "margin_pct"])
 
@@ -100,6 +101,7 @@ FROM sales GROUP BY ALL"""
 
 def metric_filtered_ranked(spark: SparkSession, root: str, category: str = "Electronics",
                            min_orders: int = 5) -> DataFrame:
+    """Revenue and orders by region for one category, orders at least ``min_orders``, by revenue."""
     return _metrics(spark, root).query(
         ["region"], ["revenue", "order_count"], where=F.col("category") == category, where_needs=("product",),
         having=lambda m: m["order_count"] >= min_orders,
@@ -113,6 +115,7 @@ ORDER BY sum(net) DESC, region NULLS LAST"""
 
 
 def metric_grand_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Every shared sales measure over all completed lines, as one row."""
     return _metrics(spark, root).query([], ["revenue", "profit", "order_count", "units", "avg_order_value",
                                             "margin_pct", "distinct_customers"])
 
@@ -127,6 +130,7 @@ FROM sales"""
 
 
 def metric_ratios_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Ratios, means and distinct counts by month and segment, recomputed at that grouping."""
     return _metrics(spark, root).query(["order_month", "segment"],
                                        ["revenue", "avg_order_value", "margin", "avg_discount_pct",
                                         "distinct_customers"])
@@ -154,6 +158,7 @@ def extended_metrics(base: Metrics) -> Metrics:
 
 
 def metric_extended_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Shared and derived per-order and per-customer measures by department."""
     return extended_metrics(_metrics(spark, root)).query(
         ["department"], ["revenue", "profit", "order_count", "profit_per_order", "revenue_per_customer",
                          "units_per_order"])
@@ -169,6 +174,7 @@ FROM sales GROUP BY department"""
 
 
 def metric_b2b_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, orders and customers by category under the named B2B filter."""
     return _metrics(spark, root).query(["category"], ["revenue", "order_count", "customers"], filters=["B2B"])
 
 
@@ -179,6 +185,7 @@ FROM sales WHERE segment = 'Corporate' GROUP BY category"""
 
 
 def metric_join_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each dimension the metrics join to has a unique, non-null key."""
     t = Tables(spark, root)
     dims = [("customer", t.customer_profiles, "customer_id"), ("product", t.products, "product_id"),
             ("store", t.stores, "store_id")]

@@ -20,6 +20,7 @@ def tag_counts(df: DataFrame, col: str, key: str) -> DataFrame:
 
 
 def tag_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences and distinct customers per customer tag."""
     return tag_counts(Tables(spark, root).customer_profiles, "tags", "customer_id")
 
 

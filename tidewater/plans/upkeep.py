@@ -21,10 +21,12 @@ def _lines(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
 
 
 def table_health(spark: SparkSession, root: str) -> DataFrame:
+    """File count, bytes, mean file size and compaction flag of the order-line table as stored."""
     return upkeep.table_health(_lines(spark, root)[1])
 
 
 def file_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per data file of the order-line table: rows, min and max of order_ts, customer_id, product_id."""
     return upkeep.file_stats(_lines(spark, root)[1], STATS_COLUMNS, null_cols=("order_ts",))
 
 
@@ -44,6 +46,7 @@ def skipping(df: DataFrame) -> DataFrame:
 
 
 def skipping_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files a reader can skip for a quarter filter and for the busiest customer."""
     return skipping(_lines(spark, root)[1])
 
 

@@ -46,6 +46,7 @@ def view_counts(views: DataFrame) -> DataFrame:
 
 def most_viewed_dashboards(spark: SparkSession, root: str, days: int = 30, k: int = 10,
                            as_of: dt.date = AS_OF) -> DataFrame:
+    """The ``k`` most viewed dashboards in the trailing window, with distinct viewers."""
     views = _views(audit_events(_audit(spark, root), trailing_days("event_date", days, as_of)))
     best = top_k(view_counts(views), [F.col("view_count").desc(), F.col("dashboard_id").asc()], k)
     w = Window.orderBy(F.col("view_count").desc(), F.col("dashboard_id").asc())
@@ -64,6 +65,7 @@ GROUP BY dashboard_id ORDER BY count(*) DESC, dashboard_id LIMIT 10"""
 
 
 def dashboard_creation_activity(spark: SparkSession, root: str, days: int = 7, as_of: dt.date = AS_OF) -> DataFrame:
+    """Dashboards created per day and creator in the trailing window."""
     ev = audit_events(_audit(spark, root), trailing_days("event_date", days, as_of))
     return (ev.filter(F.col("action_name") == "createDashboard")
             .groupBy("event_date", F.col("email").alias("creator"))
@@ -98,6 +100,7 @@ WHERE dashboard_id = (SELECT dashboard_id FROM top) ORDER BY event_time DESC, re
 
 def embed_setting_activity(spark: SparkSession, root: str, prefix: str = "embed", days: int = 30, k: int = 20,
                            as_of: dt.date = AS_OF) -> DataFrame:
+    """The latest audit events whose setting name starts with ``prefix``."""
     ev = audit_events(_audit(spark, root), trailing_days("event_date", days, as_of))
     setting = F.col("request_params")["settingTypeName"]
     hits = ev.filter(F.lower(setting).startswith(prefix.lower()))
@@ -114,6 +117,7 @@ ORDER BY event_date DESC, event_time DESC, request_id LIMIT 20"""
 
 
 def usage_daily_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views, active viewers and dashboards viewed per day."""
     views = _views(audit_events(_audit(spark, root)))
     return (views.groupBy("event_date")
             .agg(F.count(F.lit(1)).alias("views"), F.count_distinct("email").alias("active_users"),
@@ -126,6 +130,7 @@ SELECT event_date, count(*) AS views, count(DISTINCT email) AS active_users,
 
 
 def usage_weekly_creations(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboards created and distinct creators per week."""
     ev = audit_events(_audit(spark, root)).filter(F.col("action_name") == "createDashboard")
     return (ev.groupBy(week_start("event_date").alias("week_start"))
             .agg(F.count(F.lit(1)).alias("dashboards_created"), F.count_distinct("email").alias("creators")))
@@ -152,5 +157,6 @@ def load_partitioned(audit: DataFrame, target: str) -> DataFrame:
 
 
 def audit_log_partitioned_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the audit log partitioned by event date without repeats; returns the stored rows."""
     return load_partitioned(_audit(spark, root), f"{work_dir(spark, 'audit_partitioned')}/audit")
 
