@@ -9,8 +9,10 @@ created and registered.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +49,24 @@ def get_session(app: str = "tidewater", master: str | None = None,
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs whose tasks run Python code call this first, so they also work where the
+    package is installed on the driver only.
+    """
+    sc = spark.sparkContext
+    if _shipped.get("application") != sc.applicationId:
+        package = Path(__file__).resolve().parent
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='tidewater-package-')}/tidewater", "zip",
+                                      package.parent, package.name)
+        sc.addPyFile(archive)
+        _shipped["application"] = sc.applicationId
+
+
+_shipped: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; a local one is set only when none is."""
     sc = spark.sparkContext
@@ -54,6 +74,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="tidewater-ckpt-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
