@@ -88,7 +88,7 @@ def apply_mix(docs: DataFrame, **settings) -> DataFrame:
     row of that id with the most words taken.
     """
     mixed = (mix_sources(docs, **settings)
-             .groupBy("doc_id").agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_copies")))
+             .groupBy("doc_id").agg(F.max(F.ceil(F.try_divide("taken", "size"))).cast("int").alias("_copies")))
     return (docs.join(mixed.where("_copies > 0"), "doc_id")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
             .select(*docs.columns))
