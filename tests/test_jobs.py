@@ -58,7 +58,8 @@ def test_medallion_build_resumes_and_rerun_adds_nothing(spark):
     assert _same(first, again)
     row = first.first()
     assert (row.region, row.order_count, row.line_count, row.revenue) == ("Europe", 2, 2, 30.0)
-    assert spark.read.parquet(f"{base}/job/bronze").count() > spark.read.parquet(f"{base}/job/silver").count() \
+    silver = spark.read.option("recursiveFileLookup", "true").parquet(f"{base}/job/silver")
+    assert spark.read.parquet(f"{base}/job/bronze").count() > silver.count() \
         > first.count()
 
 
@@ -241,13 +242,12 @@ def test_profile_json_round_trip(spark, sf0001):
 def test_views_see_appended_rows(spark):
     path = f"{_scratch()}/lines"
     lines_df(spark, [line(1), line(2, order_id=2)]).write.parquet(path)
-    spark.read.parquet(path).createOrReplaceTempView("t_lines")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW t_lines AS SELECT * FROM parquet.`{path}`")
     customers_df(spark, [(10, "Ann", "Corporate", "Europe")]).createOrReplaceTempView("t_customers")
     products_df(spark, [(100, "Toys", "Home", 1.0)]).createOrReplaceTempView("t_products")
     name = views.create_completed_views(spark, "t_lines", "t_customers", "t_products", "t_completed", "t_summary")
     before = spark.table(name).first().line_count
     lines_df(spark, [line(3, order_id=3)]).write.mode("append").parquet(path)
-    spark.read.parquet(path).createOrReplaceTempView("t_lines")
     assert spark.table(name).first().line_count == before + 1
 
 
@@ -307,3 +307,55 @@ def test_profile_merge_first_run_without_changes_then_changes(spark):
     changes = spark.createDataFrame([(1, 1, "UPDATE", ts, ts, "Corporate", None, None, None)], schema)
     second = medallion.apply_profile_changes(spark, target, changes, store)
     assert [(r.customer_id, r.segment, r.last_changed_at) for r in second.collect()] == [(1, "Corporate", ts)]
+
+
+def test_means_round_half_a_cent_up(spark):
+    # Worked out by hand: 1040.715 per order, and 0.03 over 4 lines.
+    from tidewater.functions.money import half_up, ratio
+    df = spark.sql("SELECT CAST(2081.43 AS DECIMAL(18,6)) a, 2 b, CAST(0.03 AS DECIMAL(18,6)) c, 4 d, 1.005D e, 0 z")
+    row = df.select(ratio("a", "b", 2), ratio("c", "d", 3), half_up("e", 2), ratio("a", "z", 2), ratio("c", "d", 1, 100.0)).first()
+    assert tuple(row) == (1040.72, 0.008, 1.01, None, 0.8)
+
+
+def test_a_late_row_with_an_old_or_equal_ingestion_time_is_folded(spark):
+    early, late, customers, products = _summary_inputs(spark)
+    store = f"{_scratch()}/summary"
+    more = [line(8, order_id=8, ingested_at=T0 + dt.timedelta(days=10)), line(9, order_id=9, ingested_at=T0)]
+    views.refresh_incremental(spark, lines_df(spark, early + late), customers, products, store)
+    folded = views.refresh_incremental(spark, lines_df(spark, early + late + more), customers, products, store)
+    full = views.summary_view(views.summary_sums(views.summary_lines(lines_df(spark, early + late + more), customers, products)))
+    cols = ["order_date", "region", "category", "line_count", "units", "revenue", "avg_line_revenue"]
+    assert _same(folded.select(*cols), full.select(*cols))
+
+
+def test_events_landed_newest_first_all_arrive(spark, sf0001):
+    base = _scratch()
+    raw = spark.read.parquet(f"{sf0001}/raw_events.parquet")
+    for i, (low, high) in enumerate((("2025-01-01", "2030-01-01"), ("2024-01-01", "2025-01-01"), ("2000-01-01", "2024-01-01"))):
+        raw.filter((F.col("arrived_at") >= F.lit(low)) & (F.col("arrived_at") < F.lit(high))).coalesce(1).write.parquet(f"{base}/landing/f{i}")
+        jobs.stream_events_to_silver(spark, f"{base}/landing", f"{base}/silver", f"{base}/quarantine", f"{base}/ckpt")
+    assert spark.read.parquet(f"{base}/silver").count() == raw.select("event_id").distinct().count()
+
+
+def test_a_late_change_before_a_delete_does_not_bring_a_customer_back(spark):
+    # Made-up customer and changes for the test.
+    target = spark.createDataFrame([(1, "a@x.invalid", "Consumer", "Europe", ("Gold",))],
+                                   "customer_id long, email string, segment string, region string, preferences struct<loyalty_tier:string>")
+    schema = ("update_id long, customer_id long, op string, changed_at timestamp_ntz, received_at timestamp_ntz, "
+              "segment string, region string, email string, loyalty_tier string")
+    day = lambda n: dt.datetime(2025, 2, n)
+    delete = (1, 1, "DELETE", day(5), day(5), None, None, None, None)
+    older = (2, 1, "UPDATE", day(3), day(5), "Corporate", None, None, None)
+    store = f"{_scratch()}/profiles"
+    assert medallion.apply_profile_changes(spark, target, spark.createDataFrame([delete], schema), store).count() == 0
+    assert medallion.apply_profile_changes(spark, target, spark.createDataFrame([delete, older], schema), store).count() == 0
+
+
+def test_medallion_build_takes_up_new_files(spark):
+    base = _scratch()
+    customers = customers_df(spark, [(10, "Ann", "Corporate", "Europe")])
+    _land(spark, [line(1)], f"{base}/landing", "f1")
+    medallion.build_orders_medallion(spark, f"{base}/landing", customers, f"{base}/job")
+    _land(spark, [line(2, order_id=2)], f"{base}/landing", "f2")
+    gold = medallion.build_orders_medallion(spark, f"{base}/landing", customers, f"{base}/job")
+    assert gold.agg(F.sum("order_count")).first()[0] == 2

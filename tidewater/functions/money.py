@@ -3,12 +3,14 @@
 Per-line amounts are carried as DECIMAL(18,6): sums of them are exact and do
 not depend on the order rows meet in a shuffle, so a rounded total is the
 same on every run and every partitioning. Totals are rounded half-up (away
-from zero) only at the end. Ratios divide exact sums as doubles and round with
-an explicit floor expression, which every SQL engine evaluates identically.
+from zero) only at the end. Ratios divide exact sums as decimals, so a mean that
+ends in half a cent rounds up.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,18 +55,16 @@ def money(col: Column | str, places: int = 2) -> Column:
 
 
 def half_up(col: Column | str, places: int) -> Column:
-    """Half-up (away from zero) rounding of a double, engine independent."""
-    x = _c(col).cast("double")
-    scale = F.lit(float(10 ** places))
-    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale
+    """Half-up (away from zero) rounding of a double by its decimal digits: 1.005 gives 1.01."""
+    return F.round(_c(col).cast("decimal(38,12)"), places).cast("double")
 
 
 def ratio(num: Column | str, den: Column | str, places: int, scale: float = 1.0) -> Column:
     """``num / den * scale`` rounded half-up; null when ``den`` is 0 or null."""
-    q = F.try_divide(_c(num).cast("double"), _c(den).cast("double"))
+    exact = _c(num).cast("decimal(24,6)")
     if scale != 1.0:
-        q = q * F.lit(float(scale))
-    return half_up(q, places)
+        exact = (_c(num).cast("decimal(20,6)") * F.lit(Decimal(int(scale)))).cast("decimal(24,6)")
+    return F.round(F.try_divide(exact, _c(den).cast("decimal(20,6)")), places).cast("double")
 
 
 def sum_if(cond: Column, value: Column | str) -> Column:

@@ -109,9 +109,9 @@ def hot_keys(fact: DataFrame, key: str, min_share: float = 0.001, limit: int = H
     ``limit`` keys per partition travel to the final top-k.
     """
     counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = F.sum("_rows").over(Window.partitionBy())
-    top = counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(limit)
-    return top.withColumn("_share", F.col("_rows") / total).filter(F.col("_share") > min_share).select(key)
+    total = counts.agg(F.sum("_rows")).scalar()
+    return (counts.filter(F.col("_rows") > total * F.lit(min_share))
+            .orderBy(F.col("_rows").desc(), F.col(key)).limit(limit).select(key))
 
 
 def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",

@@ -113,5 +113,5 @@ def purchase_line_totals(spark: SparkSession, root: str) -> DataFrame:
 
 PURCHASE_LINE_TOTALS_SQL = """
 SELECT event_id, event_timestamp, product_id, product_name, currency, amount, quantity,
-    (sign(amount * quantity) * floor(abs(amount * quantity) * 100.0 + 0.5) / 100.0) AS line_total
+    CAST(round(CAST(amount * quantity AS DECIMAL(38,12)), 2) AS DOUBLE) AS line_total
 FROM (""" + RAW_EVENTS_FLATTEN_SQL + """) WHERE event_type = 'purchase'"""

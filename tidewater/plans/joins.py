@@ -98,7 +98,7 @@ def customers_ordering_in_year(spark: SparkSession, root: str, year: int = 2024)
     """Customers with at least one clean line ordered in ``year``, each once (left semi join)."""
     t = Tables(spark, root)
     lines = retail.clean_lines(t.order_lines).filter(_year("order_ts", year, timestamp=True))
-    return _customers(t).join(lines.select("customer_id"), "customer_id", "left_semi")
+    return _customers(t).join(lines.select("customer_id").distinct(), "customer_id", "left_semi")
 
 
 CUSTOMERS_ORDERING_IN_YEAR_SQL = "WITH " + CLEAN_LINES + """
@@ -108,12 +108,10 @@ WHERE EXISTS (SELECT 1 FROM clean_lines l WHERE l.customer_id = c.customer_id
 
 
 def customers_not_ordering_in_year(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
-    """Customers with no clean line in ``year``; the year test is part of the anti-join condition."""
+    """Customers with no clean line in ``year``: the year selects what to match, not which customers to list."""
     t = Tables(spark, root)
-    lines = retail.clean_lines(t.order_lines).select("customer_id", "order_ts")
-    c = _customers(t)
-    cond = (c["customer_id"] == lines["customer_id"]) & _year(lines["order_ts"], year, timestamp=True)
-    return c.join(lines, cond, "left_anti")
+    lines = retail.clean_lines(t.order_lines).filter(_year("order_ts", year, timestamp=True))
+    return _customers(t).join(lines.select("customer_id").distinct(), "customer_id", "left_anti")
 
 
 CUSTOMERS_NOT_ORDERING_IN_YEAR_SQL = "WITH " + CLEAN_LINES + """

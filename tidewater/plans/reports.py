@@ -297,9 +297,8 @@ def register_profit_margin_function(spark: SparkSession, sales: DataFrame,
         RETURN SELECT category,
             CAST(round(CAST(sum(net) AS DECIMAL(38,6)), 2) AS DOUBLE) AS revenue,
             CAST(round(CAST(sum(cost) AS DECIMAL(38,6)), 2) AS DOUBLE) AS cost,
-            signum(try_divide(CAST(sum(net) - sum(cost) AS DOUBLE), CAST(sum(net) AS DOUBLE)) * 100.0)
-              * floor(abs(try_divide(CAST(sum(net) - sum(cost) AS DOUBLE), CAST(sum(net) AS DOUBLE)) * 100.0)
-                      * 100.0 + 0.5) / 100.0 AS margin_pct
+            CAST(round(try_divide(CAST((sum(net) - sum(cost)) * 100 AS DECIMAL(24,6)), CAST(sum(net) AS DECIMAL(20,6))), 2)
+                 AS DOUBLE) AS margin_pct
         FROM {view} GROUP BY category""")
     return name
 

@@ -17,16 +17,16 @@ CANONICAL_CHANNEL = """CASE lower(trim({col}))
 
 
 def half_up(expr: str, places: int) -> str:
-    """Engine-independent half-up rounding of a double, as in ``functions.money.half_up``."""
-    scale = float(10 ** places)
-    return f"(sign({expr}) * floor(abs({expr}) * {scale} + 0.5) / {scale})"
+    """Half-up rounding of a double by its decimal digits."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,12)), {places}) AS DOUBLE)"
 
 
 def ratio(num: str, den: str, places: int, scale: float = 1.0) -> str:
-    q = f"(CAST({num} AS DOUBLE) / nullif(CAST({den} AS DOUBLE), 0.0))"
-    if scale != 1.0:
-        q = f"({q} * {float(scale)})"
-    return half_up(q, places)
+    """``num / den * scale`` rounded half-up with whole numbers only, so that no tie is lost."""
+    n, d = (f"CAST(CAST({x} AS DECIMAL(24,6)) * 1000000 AS HUGEINT)" for x in (num, den))
+    ups = 2 * 10 ** places * int(scale)
+    return (f"(sign({n}) * sign({d}) * CAST((abs({n}) * {ups} + abs({d})) // (2 * nullif(abs({d}), 0)) AS DOUBLE)"
+            f" / {float(10 ** places)})")
 
 
 def money(expr: str, places: int = 2) -> str:

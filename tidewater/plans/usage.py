@@ -146,11 +146,11 @@ def load_partitioned(audit: DataFrame, target: str) -> DataFrame:
 
     Dynamic partition overwrite replaces only the dates present in
     ``audit``, so reloading dates already loaded adds no duplicates. Rows
-    are clustered by date before writing, so each task writes few
-    partitions.
+    are rebalanced by date before writing: small dates share a task, and a
+    date too large for one is split over several.
     """
     spark = audit.sparkSession
-    dedup = audit.dropDuplicates(["request_id"]).repartition("event_date")
+    dedup = audit.dropDuplicates(["request_id"]).hint("rebalance", "event_date")
     (dedup.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(target))
     return spark.read.schema(AUDIT_LOG_SCHEMA).parquet(target).select(*AUDIT_COLUMNS)

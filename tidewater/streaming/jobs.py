@@ -7,19 +7,13 @@ invisible: a job can be stopped at any point and restarted from its
 checkpoint without loss or duplicates.
 
 Repeated deliveries are identical rows, so they share their event time;
-duplicates are dropped with ``dropDuplicates`` on (id, event time) under a
-watermark, which keeps the dedup state bounded by the watermark delay.
+duplicates are dropped with ``dropDuplicates`` on (id, event time). Files may land
+in any order, so no row is dropped as late unless the caller passes a limit, which
+then also bounds the deduplication state.
 
-Aggregated results are written as change logs of additive deltas (append
-mode) and read as their sums, with partial aggregation before the shuffle:
-
-- the daily summary appends +1 for each counted line version and -1 when a
-  later delivery of the same line supersedes it, so corrections retract;
-- the view counts append +1 view per event and +1 viewer for the first view
-  of a (day, dashboard, viewer).
-
-All stateful steps are built-in operators (deduplication, stream-stream
-join) running in the JVM.
+Results are written as append-only logs and computed when read: the daily
+summary from the latest version of each line, the view counts as sums of +1 per
+event and +1 for the first view of a (day, dashboard, viewer).
 """
 
 from __future__ import annotations
@@ -49,6 +43,11 @@ def _file_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return reader.parquet(stream_path(source))
 
 
+def _limited(df: DataFrame, time: str, late: str | None) -> DataFrame:
+    """Bound the state by dropping rows later than ``late``; by default no row is ever too late."""
+    return df.withWatermark(time, late) if late else df
+
+
 def _trigger(interval: str | None) -> dict:
     return {"processingTime": interval} if interval else {"availableNow": True}
 
@@ -56,12 +55,12 @@ def _trigger(interval: str | None) -> dict:
 # --- events to silver ---------------------------------------------------------------
 
 def stream_events_to_silver(spark: SparkSession, source: str, silver: str, quarantine: str, checkpoint: str,
-                            late: str = "1 day", max_files: int | None = None, interval: str | None = None,
+                            late: str | None = None, max_files: int | None = None, interval: str | None = None,
                             wait: bool = True) -> list:
     """Stream raw events into typed silver events, with unparsed payloads also sent to quarantine."""
     raw = _file_stream(spark, source, RAW_EVENTS_SCHEMA, max_files)
-    dedup = (raw.withColumn("_arrived", F.col("arrived_at").cast("timestamp"))
-             .withWatermark("_arrived", late).dropDuplicates(["event_id", "_arrived"]))
+    dedup = _limited(raw.withColumn("_arrived", F.col("arrived_at").cast("timestamp")), "_arrived", late).dropDuplicates(
+        ["event_id", "_arrived"])
     typed = typed_events(dedup, keep_payload=True)
     queries = [
         _start(typed.select(*SILVER_EVENT_COLUMNS), silver, f"{checkpoint}/silver", _trigger(interval),
@@ -79,72 +78,51 @@ def stream_events_to_silver(spark: SparkSession, source: str, silver: str, quara
 
 # --- live daily summary ---------------------------------------------------------------------
 
-# Longest time, by ingestion, between two deliveries of one line that the
-# live summary reconciles. State is kept this long; the default keeps the
-# result exact for any realistic correction delay.
-CORRECTION_WINDOW = "3650 days"
-
-
 def stream_summary_changes(spark: SparkSession, source: str, customer_profiles: DataFrame, products: DataFrame,
-                           changes: str, checkpoint: str, late: str = "1 day",
-                           correction_window: str = CORRECTION_WINDOW, max_files: int | None = None,
+                           changes: str, checkpoint: str, max_files: int | None = None,
                            interval: str | None = None, wait: bool = True):
-    """Stream order lines into the summary's change log: +1 per counted version, -1 when it is superseded.
+    """Stream order lines into a log of line versions, each with its summary group and amounts.
 
-    Exact copies are dropped on (line_id, ingested_at). A version is
-    superseded once a later delivery of the same line arrives, found by a
-    stream-stream left semi join of the versions with themselves (each left
-    row is emitted at most once). Summing the deltas leaves exactly each
-    line's latest version. Everything runs in the JVM.
+    The stream keeps no state and drops nothing, so files may land in any
+    order and corrections may come at any time; which version of a line
+    counts is decided when the summary is read.
     """
-    raw = _file_stream(spark, source, ORDER_LINES_SCHEMA, max_files)
-    lines = retail.with_line_fields(raw)
+    lines = retail.with_line_fields(_file_stream(spark, source, ORDER_LINES_SCHEMA, max_files))
     lines = retail.with_customer(lines, customer_profiles, cols=("region",))
     lines = retail.with_product(lines, products, cols=("category",))
     counted = (F.col("quantity") >= 1) & (F.col("status") == "completed")
-    versions = (lines.withColumn("_at", F.col("ingested_at").cast("timestamp")).withWatermark("_at", late)
-                .dropDuplicates(["line_id", "_at"])
-                .select("line_id", "_at", *SUMMARY_KEYS, F.col("quantity").cast("long").alias("units"), "net",
-                        counted.alias("counted")))
-    later = versions.select(F.col("line_id").alias("_later_line"), F.col("_at").alias("_later_at"))
-    cond = ((versions["line_id"] == later["_later_line"]) & (later["_later_at"] > versions["_at"])
-            & (later["_later_at"] <= versions["_at"] + F.expr(f"INTERVAL {correction_window}")))
-    superseded = versions.join(later, cond, "left_semi")
-    plus = versions.filter("counted").select(*SUMMARY_KEYS, F.lit(1).cast("long").alias("d_lines"),
-                                             F.col("units").alias("d_units"), F.col("net").alias("d_rev"))
-    minus = superseded.filter("counted").select(*SUMMARY_KEYS, F.lit(-1).cast("long").alias("d_lines"),
-                                                (-F.col("units")).alias("d_units"), (-F.col("net")).alias("d_rev"))
-    q = _start(plus.unionByName(minus), changes, f"{checkpoint}/changes", _trigger(interval),
-               f"summary_changes_{abs(hash(changes)) % 10**8}")
+    versions = lines.select("line_id", "ingested_at", *SUMMARY_KEYS, F.col("quantity").cast("long").alias("units"), "net",
+                            F.coalesce(counted, F.lit(False)).alias("counted"))
+    q = _start(versions, changes, f"{checkpoint}/changes", _trigger(interval), f"summary_changes_{abs(hash(changes)) % 10**8}")
     if wait:
         q.awaitTermination()
     return q
 
 
 def summary_from_changes(changes: DataFrame) -> DataFrame:
-    """The current summary: deltas summed per group (partial aggregation first); empty groups dropped."""
-    sums = (changes.groupBy(*SUMMARY_KEYS)
-            .agg(F.sum("d_lines").alias("line_count"), F.sum("d_units").alias("units"),
-                 F.sum("d_rev").alias("rev"))
-            .filter(F.col("line_count") > 0))
+    """The current summary: the latest version of every line, summed per group."""
+    version = F.struct(*SUMMARY_KEYS, "units", "net", "counted")
+    latest = changes.groupBy("line_id").agg(F.max_by(version, "ingested_at").alias("v")).select("v.*").filter("counted")
+    sums = latest.groupBy(*SUMMARY_KEYS).agg(F.count(F.lit(1)).alias("line_count"), F.sum("units").alias("units"),
+                                             F.sum("net").alias("rev"))
     return sums.select(*SUMMARY_KEYS, "line_count", "units", money("rev").alias("revenue"),
                        ratio("rev", "line_count", 2).alias("avg_line_revenue"))
 
 
 # --- dashboard view counts ---------------------------------------------------------------------
 
-def stream_view_counts(spark: SparkSession, source: str, counts_log: str, checkpoint: str, late: str = "1 day",
+def stream_view_counts(spark: SparkSession, source: str, counts_log: str, checkpoint: str, late: str | None = None,
                        max_files: int | None = None, interval: str | None = None, wait: bool = True):
     """Stream audit events into per-day dashboard view counts, exactly once across restarts.
 
     Redelivered events are dropped on (request_id, day); each remaining view
     adds one view, and the first view of a (day, dashboard, viewer) adds one
     unique viewer. Both are appended as deltas; the counts are their sums.
-    Dedup state is kept per day and dropped once the watermark passes it.
+    With ``late``, dedup state is kept per day and dropped once the watermark passes it.
     """
     raw = _file_stream(spark, source, AUDIT_LOG_SCHEMA, max_files)
-    views = (raw.withColumn("_day", F.date_trunc("day", F.col("event_time").cast("timestamp")))
-             .withWatermark("_day", late).dropDuplicates(["request_id", "_day"])
+    days = raw.withColumn("_day", F.date_trunc("day", F.col("event_time").cast("timestamp")))
+    views = (_limited(days, "_day", late).dropDuplicates(["request_id", "_day"])
              .filter(F.col("action_name").isin(*VIEW_ACTIONS))
              .withColumn("dashboard_id", F.col("request_params")["dashboard_id"])
              .filter(F.col("dashboard_id").isNotNull())
