@@ -28,6 +28,8 @@ PERCENT = 85
 FREQUENT = 1 << 16       # how many of the most frequent n-grams are ranked; it only steers the order
 BLOCK = 512              # documents that share an n-gram meet in blocks of about this size
 SIGNATURE_BITS = 512
+WIDE_BITS = 4096         # longer signature of sets with at least LONG n-grams, checked before texts are fetched
+LONG = 1000
 
 
 def _sets(col, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +44,13 @@ def _sets(col, width: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[new], of[new]
 
 
+def _signatures(grams: np.ndarray, of: np.ndarray, texts: int, bits: int) -> list[bytes]:
+    """Per text, whether an odd number of its n-grams falls on each of ``bits`` places."""
+    odd = np.bincount(of * bits + (grams >> np.uint64(40)).astype(np.int64) % bits, minlength=texts * bits) & 1
+    packed, size = np.packbits(odd.astype(bool)).tobytes(), bits // 8
+    return [packed[i * size:(i + 1) * size] for i in range(texts)]
+
+
 def frequent_ngrams(docs: DataFrame, width: int, most: int = FREQUENT) -> np.ndarray:
     """Hashes of the most frequent n-grams, most frequent last.
 
@@ -74,9 +83,11 @@ def document_sets(docs: DataFrame, width: int, percent: int, frequent: np.ndarra
                 begin = np.concatenate([[0], np.cumsum(n)])
                 total = np.concatenate([[np.uint64(0)], np.cumsum(grams)])
                 square = np.concatenate([[np.uint64(0)], np.cumsum(grams * (grams >> np.uint64(7) | np.uint64(1)))])
-                bits = np.bincount(of * SIGNATURE_BITS + (grams >> np.uint64(40)).astype(np.int64) % SIGNATURE_BITS,
-                                   minlength=docs_here * SIGNATURE_BITS) & 1
-                signature = np.packbits(bits.astype(bool)).tobytes()
+                signature = _signatures(grams, of, docs_here, SIGNATURE_BITS)
+                is_long = np.flatnonzero(n >= LONG)
+                held = n[of] >= LONG
+                wide = np.full(docs_here, None, object)
+                wide[is_long] = _signatures(grams[held], np.searchsorted(is_long, of[held]), len(is_long), WIDE_BITS)
                 rank = np.zeros(len(grams), np.int64)
                 if len(table):
                     at = np.minimum(np.searchsorted(table, grams), len(table) - 1)
@@ -86,15 +97,14 @@ def document_sets(docs: DataFrame, width: int, percent: int, frequent: np.ndarra
                 place = np.arange(len(grams)) - begin[of]
                 prefix = grams[rare_first][place < length[of]].view(np.int64)
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-                size = SIGNATURE_BITS // 8
                 yield pa.record_batch({
                     "doc_id": run.column("doc_id"), "n": n,
                     "sum1": (total[begin[1:]] - total[begin[:-1]]).view(np.int64),
                     "sum2": (square[begin[1:]] - square[begin[:-1]]).view(np.int64),
-                    "signature": pa.array([signature[i * size:(i + 1) * size] for i in range(docs_here)], pa.binary()),
+                    "signature": pa.array(signature, pa.binary()), "wide": pa.array(wide, pa.binary()),
                     "prefix": pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))})
     return map_arrow(
-        docs.select("doc_id", "text"), describe, "doc_id long, n long, sum1 long, sum2 long, signature binary, prefix array<long>")
+        docs.select("doc_id", "text"), describe, "doc_id long, n long, sum1 long, sum2 long, signature binary, wide binary, prefix array<long>")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -170,6 +180,24 @@ def _candidates(cells: DataFrame, percent: int, closest: bool) -> DataFrame:
         scan, "a long, b long, apart long")
 
 
+def _without_far_apart(pairs: DataFrame, wide: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those of long texts whose wide signatures differ too much."""
+    def near(batches):
+        for batch in batches:
+            keep = np.ones(batch.num_rows, bool)
+            both = np.flatnonzero(batch.column("wide_a").is_valid().to_numpy(False) & batch.column("wide_b").is_valid().to_numpy(False))
+            if len(both):
+                a, b = (np.frombuffer(b"".join(batch.column(c).take(pa.array(both)).to_pylist()), np.uint64).reshape(len(both), -1)
+                        for c in ("wide_a", "wide_b"))
+                size = (batch.column("n_a").to_numpy(False) + batch.column("n_b").to_numpy(False))[both].astype(np.int64)
+                most = size - 2 * -(-percent * size // (100 + percent))
+                keep[both] = np.bitwise_count(a ^ b).sum(1, dtype=np.int64) <= most
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+    for side in ("a", "b"):
+        pairs = pairs.join(wide.select(F.col("rep").alias(side), F.col("wide").alias(f"wide_{side}"), F.col("n").alias(f"n_{side}")), side, "left")
+    return map_arrow(pairs.select("a", "b", "wide_a", "wide_b", "n_a", "n_b"), near, "a long, b long")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole n-gram sets are similar enough."""
     def similar(batches):
@@ -202,9 +230,10 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     same = sets.where("n > 0 and doc_id is not null").groupBy("n", "sum1", "sum2").agg(F.min("doc_id").alias("rep"))
     members = staged(sets.where("n > 0 and doc_id is not null").join(same, ["n", "sum1", "sum2"])
                      .select("doc_id", "n", "rep", *[F.when(F.col("doc_id") == F.col("rep"), F.col(c)).alias(c)
-                                                     for c in ("signature", "prefix")]), "ngram-members")
+                                                     for c in ("signature", "wide", "prefix")]), "ngram-members")
     cells = staged(_blocks(members), "ngram-cells")
     signatures = members.where("doc_id = rep").select("rep", "signature").dropDuplicates(["rep"])
+    wide = members.where("doc_id = rep and wide is not null").select("rep", "n", "wide").dropDuplicates(["rep"])
     links, groups, texts = None, None, None
     for closest in (True, True, False):
         if groups is None:
@@ -217,8 +246,11 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
             pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b"))["b"].alias("b"))
         pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "ngram-pairs")
         if texts is None:
+            # Documents without any candidate now have none later either.
             wanted = pairs.select("a").union(pairs.select("b")).distinct()
+            signatures = signatures.join(wanted, F.col("rep") == F.col("a"), "left_semi")
             texts = staged(docs.join(wanted, F.col("doc_id") == F.col("a"), "left_semi").dropDuplicates(["doc_id"]), "ngram-texts")
+        pairs = _without_far_apart(pairs, wide, percent)
         found = staged(_verify(pairs, texts, width, percent), "ngram-links")
         links = found if links is None else links.union(found)
         groups = components(links)
