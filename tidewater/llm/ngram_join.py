@@ -30,6 +30,7 @@ BLOCK = 512              # documents that share an n-gram meet in blocks of abou
 SIGNATURE_BITS = 512
 WIDE_BITS = 4096         # longer signature of sets with at least LONG n-grams, checked before texts are fetched
 LONG = 1000
+BROADCAST_ROWS = 2_000_000    # lists of document ids up to this length are sent to all tasks; longer ones are shuffled
 
 
 def _sets(col, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,21 +108,21 @@ def document_sets(docs: DataFrame, width: int, percent: int, frequent: np.ndarra
         docs.select("doc_id", "text"), describe, "doc_id long, n long, sum1 long, sum2 long, signature binary, wide binary, prefix array<long>")
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(reps: DataFrame) -> DataFrame:
     """Documents that share a prefix n-gram, dealt into cells of bounded size.
 
     A popular n-gram's documents are hashed into blocks, and every pair of blocks
     meets in a cell; within a cell of two blocks only rows of different ``side``
     are compared.
     """
-    entries = members.where("doc_id = rep").select("rep", "n", F.posexplode("prefix").alias("at", "gram"))
+    entries = reps.select("rep", F.posexplode("prefix").alias("at", "gram"))
     popular = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
     shared = (entries.join(popular, "gram")
               .withColumn("blocks", F.ceil(F.col("docs") / BLOCK).cast("int"))
               .withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     return shared.select(
-        F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "rep", "n", "at",
+        F.xxhash64("gram", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "rep", "at",
         F.when(F.col("own") == F.col("other"), -1).when(F.col("own") < F.col("other"), 0).otherwise(1).alias("side"))
 
 
@@ -198,8 +199,8 @@ def _without_far_apart(pairs: DataFrame, wide: DataFrame, percent: int) -> DataF
     return map_arrow(pairs.select("a", "b", "wide_a", "wide_b", "n_a", "n_b"), near, "a long, b long")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs whose whole n-gram sets are similar enough."""
+def _verify(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a stored table) whose whole n-gram sets are similar enough; only texts in a pair are moved."""
     def similar(batches):
         for batch in batches:
             for run in runs(batch, "text_a"):
@@ -212,6 +213,9 @@ def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Dat
                 union = np.bincount(of, minlength=run.num_rows) - both
                 keep = pa.array(100 * both >= percent * union)
                 yield run.select(["a", "b"]).filter(keep)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ends = F.broadcast(ends) if 2 * pairs.count() <= BROADCAST_ROWS else ends
+    texts = docs.join(ends, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
     return map_arrow(with_both.select("a", "b", "text_a", "text_b"), similar, "a long, b long")
@@ -227,31 +231,33 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     """
     docs = docs.select("doc_id", "text")
     sets = staged(document_sets(docs, width, percent, frequent_ngrams(docs, width)), "ngram-sets")
-    same = sets.where("n > 0 and doc_id is not null").groupBy("n", "sum1", "sum2").agg(F.min("doc_id").alias("rep"))
-    members = staged(sets.where("n > 0 and doc_id is not null").join(same, ["n", "sum1", "sum2"])
-                     .select("doc_id", "n", "rep", *[F.when(F.col("doc_id") == F.col("rep"), F.col(c)).alias(c)
-                                                     for c in ("signature", "wide", "prefix")]), "ngram-members")
-    cells = staged(_blocks(members), "ngram-cells")
-    signatures = members.where("doc_id = rep").select("rep", "signature").dropDuplicates(["rep"])
-    wide = members.where("doc_id = rep and wide is not null").select("rep", "n", "wide").dropDuplicates(["rep"])
-    links, groups, texts = None, None, None
+    held = sets.where("n > 0 and doc_id is not null")
+    same = held.groupBy("n", "sum1", "sum2").agg(F.min("doc_id").alias("rep"))
+    members = staged(held.select("doc_id", "n", "sum1", "sum2").join(same, ["n", "sum1", "sum2"]).select("doc_id", "sum1", "rep"), "ngram-members")
+    copies = members.where("doc_id != rep").select("doc_id", "sum1").distinct()
+    few = copies.count() <= BROADCAST_ROWS
+    reps = held.join(F.broadcast(copies) if few else copies, ["doc_id", "sum1"], "left_anti").withColumnRenamed("doc_id", "rep")
+    reps = reps if few else staged(reps, "ngram-representatives")
+    cells = staged(_blocks(reps), "ngram-cells")
+    signatures = reps.select("rep", "n", "signature").dropDuplicates(["rep"])
+    wide = reps.where("wide is not null").select("rep", "n", "wide").dropDuplicates(["rep"])
+    links, groups = None, None
     for closest in (True, True, False):
         if groups is None:
             grouped = signatures.withColumn("group", F.col("rep"))
         else:
             grouped = signatures.join(groups, F.col("rep") == F.col("node"), "left").select(
-                "rep", "signature", F.coalesce("component", "rep").alias("group"))
+                "rep", "n", "signature", F.coalesce("component", "rep").alias("group"))
         pairs = _candidates(cells.join(grouped, "rep"), percent, closest)
         if closest:
             pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b"))["b"].alias("b"))
         pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "ngram-pairs")
-        if texts is None:
+        if groups is None:
             # Documents without any candidate now have none later either.
             wanted = pairs.select("a").union(pairs.select("b")).distinct()
-            signatures = signatures.join(wanted, F.col("rep") == F.col("a"), "left_semi")
-            texts = staged(docs.join(wanted, F.col("doc_id") == F.col("a"), "left_semi").dropDuplicates(["doc_id"]), "ngram-texts")
-        pairs = _without_far_apart(pairs, wide, percent)
-        found = staged(_verify(pairs, texts, width, percent), "ngram-links")
+            signatures = staged(signatures.join(wanted, F.col("rep") == F.col("a"), "left_semi"), "ngram-signatures")
+        pairs = staged(_without_far_apart(pairs, wide, percent), "ngram-near")
+        found = staged(_verify(pairs, docs, width, percent), "ngram-links")
         links = found if links is None else links.union(found)
         groups = components(links)
     return (sets.select("doc_id", F.col("n").alias("n_shingles"))
