@@ -238,7 +238,8 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     few = copies.count() <= BROADCAST_ROWS
     reps = held.join(F.broadcast(copies) if few else copies, ["doc_id", "sum1"], "left_anti").withColumnRenamed("doc_id", "rep")
     reps = reps if few else staged(reps, "ngram-representatives")
-    cells = staged(_blocks(reps), "ngram-cells")
+    # Kept in order of documents, so that equal signatures lie together and compress when they are shuffled.
+    cells = staged(_blocks(reps).repartition("rep").sortWithinPartitions("rep"), "ngram-cells")
     signatures = reps.select("rep", "n", "signature").dropDuplicates(["rep"])
     wide = reps.where("wide is not null").select("rep", "n", "wide").dropDuplicates(["rep"])
     links, groups = None, None
@@ -246,8 +247,8 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         if groups is None:
             grouped = signatures.withColumn("group", F.col("rep"))
         else:
-            grouped = signatures.join(groups, F.col("rep") == F.col("node"), "left").select(
-                "rep", "n", "signature", F.coalesce("component", "rep").alias("group"))
+            grouped = staged(signatures.join(groups, F.col("rep") == F.col("node"), "left").select(
+                "rep", "n", "signature", F.coalesce("component", "rep").alias("group")), "ngram-groups")
         pairs = _candidates(cells.join(grouped, "rep"), percent, closest)
         if closest:
             pairs = pairs.groupBy("a").agg(F.min(F.struct("apart", "b"))["b"].alias("b"))
