@@ -25,6 +25,7 @@ SIMILARITY = 0.9
 LEAST_SHARDS = 8
 SHARD_ROWS = 250_000     # a shard holds about this many vectors at most
 BLOCK_ROWS = 2048        # vectors searched together
+TASK_ROWS = 32_768       # vectors that a task searches in one graph; each task gets its own copy of the graph
 NEIGHBOURS = 16          # links of a graph node
 BEAM = 32                # first width of a search
 AUDITED = 64             # vectors of a block compared with the whole shard
@@ -225,7 +226,7 @@ def _build_shards(batches):
             ids, vectors = ids[order], vectors[order]
             length = np.linalg.norm(vectors, axis=1)
             unit = (vectors / length[:, None]).astype(np.float32)
-            index = {"ids": ids, "vectors": vectors, "length": length, "unit": unit, "layers": build(unit)}
+            index = {"ids": ids, "vectors": vectors, "length": length, "unit": unit, "layers": [table.astype(np.int32) for table in build(unit)]}
             yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "index": pa.array([pickle.dumps(index)], pa.binary())})
 
 
@@ -248,7 +249,7 @@ def link_vectors(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     fit = fit.where(F.size("embedding") == sizes["size"])
     shards = max(LEAST_SHARDS, math.ceil(sizes["count"] / SHARD_ROWS))
-    blocks = math.ceil(sizes["count"] / BLOCK_ROWS)
+    blocks = math.ceil(sizes["count"] / TASK_ROWS)
     packed = lambda name, parts: (
         fit.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(parts)).cast("int").alias(name))
         .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")))
@@ -258,13 +259,15 @@ def link_vectors(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         for batch in batches:
             for graph, packed_rows in zip(batch.column("index"), batch.column("rows"), strict=True):
                 index = pickle.loads(graph.as_buffer())
-                own, queries = _matrix(packed_rows)
-                q, v = linked(index, queries, similarity)
-                other = own[q] != index["ids"][v]
-                a, b = own[q[other]], index["ids"][v[other]]
-                node, low = _forest(a, b)
-                yield pa.record_batch({"a": np.concatenate([own, node]), "b": np.concatenate([own, low]),
-                                       "links": np.concatenate([np.bincount(q[other], minlength=len(own)), np.zeros(len(node), int)])})
+                ids, vectors = _matrix(packed_rows)
+                for start in range(0, len(ids), BLOCK_ROWS):
+                    own = ids[start:start + BLOCK_ROWS]
+                    q, v = linked(index, vectors[start:start + BLOCK_ROWS], similarity)
+                    other = own[q] != index["ids"][v]
+                    a, b = own[q[other]], index["ids"][v[other]]
+                    node, low = _forest(a, b)
+                    yield pa.record_batch({"a": np.concatenate([own, node]), "b": np.concatenate([own, low]),
+                                           "links": np.concatenate([np.bincount(q[other], minlength=len(own)), np.zeros(len(node), int)])})
 
     tasks = (packed("block", blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
              .join(index, "shard").repartition(blocks * shards, "block", "shard"))
