@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import map_arrow, staged
@@ -71,7 +71,7 @@ def frequent_ngrams(docs: DataFrame, width: int, most: int = FREQUENT) -> np.nda
 
 
 def document_sets(docs: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: set size, a fingerprint of the set, its signature and its prefix."""
+    """Per document: set size, a fingerprint of the set, its signature and its prefix, of which the first ``rare`` are not frequent."""
     by_hash = np.argsort(frequent)
     table = frequent[by_hash]
 
@@ -96,16 +96,18 @@ def document_sets(docs: DataFrame, width: int, percent: int, frequent: np.ndarra
                 rare_first = np.lexsort((rank, of))
                 length = np.where(n > 0, n + (-percent * n) // 100 + 1, 0)
                 place = np.arange(len(grams)) - begin[of]
-                prefix = grams[rare_first][place < length[of]].view(np.int64)
+                in_prefix = place < length[of]
+                prefix = grams[rare_first][in_prefix].view(np.int64)
+                rare = np.bincount(of[in_prefix & (rank[rare_first] == 0)], minlength=docs_here)
                 ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
                 yield pa.record_batch({
                     "doc_id": run.column("doc_id"), "n": n,
                     "sum1": (total[begin[1:]] - total[begin[:-1]]).view(np.int64),
                     "sum2": (square[begin[1:]] - square[begin[:-1]]).view(np.int64),
                     "signature": pa.array(signature, pa.binary()), "wide": pa.array(wide, pa.binary()),
-                    "prefix": pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix))})
+                    "prefix": pa.ListArray.from_arrays(pa.array(ends), pa.array(prefix)), "rare": rare})
     return map_arrow(
-        docs.select("doc_id", "text"), describe, "doc_id long, n long, sum1 long, sum2 long, signature binary, wide binary, prefix array<long>")
+        docs.select("doc_id", "text"), describe, "doc_id long, n long, sum1 long, sum2 long, signature binary, wide binary, prefix array<long>, rare long")
 
 
 def _blocks(reps: DataFrame) -> DataFrame:
@@ -115,9 +117,14 @@ def _blocks(reps: DataFrame) -> DataFrame:
     meets in a cell; within a cell of two blocks only rows of different ``side``
     are compared.
     """
-    entries = reps.select("rep", F.posexplode("prefix").alias("at", "gram"))
-    popular = entries.groupBy("gram").agg(F.count(F.lit(1)).alias("docs")).where("docs > 1")
-    shared = (entries.join(popular, "gram")
+    entries = reps.select("rep", "rare", F.posexplode("prefix").alias("at", "gram"))
+    # No n-gram outside the list of frequent ones is common enough to overload a task,
+    # so its documents are counted where they meet, and entries move once.
+    rare = (entries.where("at < rare").select("gram", "rep", "at")
+            .withColumn("docs", F.count(F.lit(1)).over(Window.partitionBy("gram"))))
+    frequent = entries.where("at >= rare").select("gram", "rep", "at")
+    counts = frequent.groupBy("gram").agg(F.count(F.lit(1)).alias("docs"))    # at most FREQUENT rows
+    shared = (rare.union(frequent.join(F.broadcast(counts), "gram")).where("docs > 1")
               .withColumn("blocks", F.ceil(F.col("docs") / BLOCK).cast("int"))
               .withColumn("own", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
