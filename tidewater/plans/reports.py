@@ -24,7 +24,10 @@ from tidewater.plans.sql_common import money as sql_money, ratio as sql_ratio
 from tidewater.sources.tables import Tables
 
 
-def _sales(spark: SparkSession, root: str) -> DataFrame:
+def _sales(spark: SparkSession, root: str, ready: DataFrame | None = None) -> DataFrame:
+    """The sales dataset of the tables under ``root``, unless it is at hand already."""
+    if ready is not None:
+        return ready
     t = Tables(spark, root)
     return retail.sales_dataset(t.order_lines, t.customer_profiles, t.products)
 
@@ -79,9 +82,9 @@ SELECT region, order_count, """ + sql_money("rev") + """ AS revenue,
     """ + sql_ratio("rev", "sum(rev) OVER ()", 2, 100.0) + """ AS share_pct FROM g"""
 
 
-def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, root: str, sales: DataFrame | None = None) -> DataFrame:
     """Orders, revenue, cost, profit and mean order value by month, region and category."""
-    return (_sales(spark, root).withColumn("order_month", month_start("order_date"))
+    return (_sales(spark, root, sales).withColumn("order_month", month_start("order_date"))
             .groupBy("order_month", "region", "category")
             .agg(F.count_distinct("order_id").alias("order_count"), F.sum("net").alias("rev"),
                  F.sum("cost").alias("c"), F.sum("profit").alias("p"))
@@ -98,10 +101,10 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, region, cat
 FROM sales GROUP BY ALL"""
 
 
-def region_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def region_scorecard(spark: SparkSession, root: str, sales: DataFrame | None = None) -> DataFrame:
     """Per region: customers, orders, revenue, profit, mean discount and revenue per customer."""
     disc = F.coalesce(F.col("discount_pct"), F.lit(0.0)).cast(LINE_DECIMAL)
-    return (_sales(spark, root).groupBy("region")
+    return (_sales(spark, root, sales).groupBy("region")
             .agg(F.count_distinct("customer_id").alias("customers"),
                  F.count_distinct("order_id").alias("order_count"),
                  F.sum("net").alias("rev"), F.sum("profit").alias("p"),
@@ -119,11 +122,13 @@ SELECT region, count(DISTINCT customer_id) AS customers, count(DISTINCT order_id
 FROM sales GROUP BY region"""
 
 
-def product_ranking(spark: SparkSession, root: str) -> DataFrame:
+def product_ranking(spark: SparkSession, root: str, sales: DataFrame | None = None) -> DataFrame:
     """Products ranked by completed revenue, with lines, profit and margin percent."""
-    t = Tables(spark, root)
-    lines = retail.with_cost(retail.completed(retail.clean_lines(t.order_lines)), t.products,
-                             extra=("product_name", "category"))
+    lines = sales
+    if lines is None:
+        t = Tables(spark, root)
+        lines = retail.with_cost(retail.completed(retail.clean_lines(t.order_lines)), t.products,
+                                 extra=("product_name", "category"))
     agg = (lines.groupBy("product_id")
            .agg(F.first("product_name").alias("product_name"), F.first("category").alias("category"),
                 F.count(F.lit(1)).alias("order_lines"), F.sum("net").alias("rev"), F.sum("profit").alias("p")))
@@ -171,9 +176,10 @@ FROM a JOIN t ON a.region = t.region AND a.year = t.year AND a.quarter = t.quart
 
 
 def profit_breakdown(spark: SparkSession, root: str,
-                     keys: tuple[str, ...] = ("segment", "region", "department", "channel")) -> DataFrame:
+                     keys: tuple[str, ...] = ("segment", "region", "department", "channel"),
+                     sales: DataFrame | None = None) -> DataFrame:
     """Orders, revenue, profit and margin percent by segment, region, department and channel."""
-    return (_sales(spark, root).groupBy(*keys)
+    return (_sales(spark, root, sales).groupBy(*keys)
             .agg(F.count_distinct("order_id").alias("order_count"), F.sum("net").alias("rev"),
                  F.sum("profit").alias("p"))
             .select(*keys, "order_count", money("rev").alias("revenue"), money("p").alias("profit"),
