@@ -256,11 +256,39 @@ def test_encoding_matches_the_tokenizer_library(docs, texts):
         assert r.decoded == (texts[r.doc_id] or "")
 
 
-def test_backoff_rows_sum_to_one():
-    rng = np.random.default_rng(2)
-    counts = rng.poisson(0.7, (9, 8)) * np.array([1, 1, 0, 9, 1, 1, 0, 30])
-    base = rng.random(8)
-    assert (10 ** katz.pair_table(counts, base / base.sum())).sum(1) == pytest.approx(1)
+@pytest.mark.parametrize("held", [1 << 17, 8])
+def test_backoff_uses_pairs_of_all_words(spark, monkeypatch, held):
+    """Scores equal a model that is built word by word and whose histories sum to one, whatever tasks hold in memory."""
+    monkeypatch.setattr(katz, "LOOKED_UP", held)
+    monkeypatch.setattr(katz, "LOOKED_UP_PAIRS", held)
+    # Made-up texts: more than a thousand frequent words, then two rare ones that always follow each other.
+    frequent = " ".join(f"w{i}" for i in range(1100))
+    said = [frequent] * 4 + ["rare pair", "rare pair", "other rare", "pair other", "w1 w1 w1 w2", "rare pair", "pair rare new"]
+    rows = [(i, t, None, None, 0, "", 0) for i, t in enumerate(said)]
+    got = {r.doc_id: r.score for r in katz.score_texts(spark.createDataFrame(rows, SCHEMA), sharding.F.col("doc_id") < 9).collect()}
+
+    tokens = [["<s>", *t.split(), "</s>"] for t in said]
+    words = collections.Counter(w for t in tokens[:9] for w in t[1:])
+    pairs = collections.Counter(p for t in tokens[:9] for p in itertools.pairwise(t))
+    kept = lambda counts: {k: n * s[n] if n <= katz.DISCOUNTED else n for s in [katz.discounts(collections.Counter(counts.values()))] for k, n in counts.items()}
+    alone, pair_kept = kept(words), kept(pairs)
+    alone[None] = max(sum(words.values()) - sum(alone.values()), 0.5)
+    alone = {w: n / sum(alone.values()) for w, n in alone.items()}
+
+    def after(history):
+        seen = {w: n for (h, w), n in pair_kept.items() if h == history}
+        if not seen:
+            return alone
+        times = sum(n for (h, _), n in pairs.items() if h == history)
+        left = max(1 - sum(seen.values()) / times, 1 / (times + 1))
+        unseen = sum(p for w, p in alone.items() if w not in seen)
+        return {w: seen[w] / sum(seen.values()) * (1 - left) if w in seen else left * p / unseen for w, p in alone.items()}
+
+    for i in range(4, len(said)):
+        chances = [(after(h), w) for h, w in itertools.pairwise(tokens[i])]
+        assert all(sum(c.values()) == pytest.approx(1) for c, _ in chances)
+        assert got[i] == pytest.approx(sum(math.log10(c.get(w, c[None])) for c, w in chances), abs=1e-4)
+    assert after("rare")["pair"] > 5 * after("rare")["other"]
 
 
 def test_word_scores_match_counts(docs, texts):

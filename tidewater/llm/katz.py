@@ -1,15 +1,14 @@
 """Score texts with a Katz backoff model of word pairs.
 
-Counts of all training words are stored as a table. The most frequent words are
-classes of their own and all other words share one class; pairs of neighbouring
-classes are counted over all training text. Seen pairs get Good-Turing discounted
-probabilities, and the mass set free goes to unseen pairs by a weight that makes
-every history sum to exactly one. A word's probability is that of its class after
-the class before, times its own within the class.
-
-Frequent words are looked up in a table of bounded size inside the tasks; only the
-other words are joined with the stored counts, so no single word can gather a large
-share of the rows.
+Counts of all training words and of all pairs of neighbouring words are stored as
+tables. Seen pairs get Good-Turing discounted probabilities, and the mass set free
+goes to the words not seen after the history, in proportion to their own
+probability, so that every history sums to exactly one.
+
+A text's score is the sum over its words as if no pair had been seen, plus a
+correction for every seen pair. Frequent words and pairs are looked up in tables of
+bounded size inside the tasks; only the others are joined with the stored ones, so
+no single word or pair can gather a large share of the rows.
 """
 
 from __future__ import annotations
@@ -20,11 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import map_arrow, staged
-from tidewater.llm.words import find_words, hash_words, runs, text_bytes
+from tidewater.llm.words import find_words, hash_words, mix, runs, text_bytes
 from tidewater.sources.tables import load
 
-CLASSES = 1024           # the last class holds all words that have none of their own
-LOOKED_UP = 1 << 17      # most frequent words that tasks hold in memory, 16 bytes each
+LOOKED_UP = 1 << 17      # most frequent words that tasks hold in memory, 32 bytes each
+LOOKED_UP_PAIRS = 1 << 18   # most frequent pairs that tasks hold in memory, 16 bytes each
+TURN = 18                # bits that the numbers of frequent words fit in
+START = (1 << TURN) - 1  # number of the history at the start of a text; frequent words have lower ones
 DISCOUNTED = 5           # counts up to this are discounted
 END = np.uint64(1)       # stands for the end of a text, which counts as a word
 
@@ -47,20 +48,11 @@ def _kept(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return counts * np.where(counts <= DISCOUNTED, shares[np.minimum(counts, DISCOUNTED).astype(int)], 1.0)
 
 
-def pair_table(counts: np.ndarray, base: np.ndarray) -> np.ndarray:
-    """log10 probability of every class (column) after every history (row).
-
-    ``counts`` has the pairs seen in training, ``base`` the class probabilities to back off to.
-    """
-    seen = counts > 0
-    values, times = np.unique(counts[seen], return_counts=True)
-    kept = _kept(counts, discounts(dict(zip(values.tolist(), times.tolist(), strict=True))))
-    total = counts.sum(1, keepdims=True)
-    free = np.maximum(1 - kept.sum(1, keepdims=True) / np.maximum(total, 1), 1 / (total + 1))
-    unseen = np.where(seen, 0, base).sum(1, keepdims=True)
-    free = np.where(unseen > 0, free, 0)
-    own = kept / np.maximum(kept.sum(1, keepdims=True), 1e-300) * (1 - free)
-    return np.log10(np.where(seen, own, free * base / np.maximum(unseen, 1e-300)))
+def _kept_column(times: Column, shares: np.ndarray) -> Column:
+    kept = F.when(times > DISCOUNTED, times.cast("double"))
+    for r in range(1, DISCOUNTED + 1):
+        kept = kept.when(times == r, F.lit(float(r * shares[r])))
+    return kept
 
 
 def _tokens(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,29 +75,60 @@ def count_words(docs: DataFrame) -> DataFrame:
     return map_arrow(docs.select("text"), count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
 
 
-class Frequent:
-    """The most frequent words in hash order with their counts; words that come first by count have classes."""
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is in the sorted table, and where."""
+    if not len(table):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return table[at] == values, at
+
+
+def _numbers(frequent: np.ndarray, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each token is frequent, its number and that of its history: frequent words count from 1, others have their hash."""
+    held, at = _find(frequent, tokens)
+    words = np.where(held, (at + 1).astype(np.uint64), tokens)
+    history = np.roll(words, 1)
+    history[before[:-1]] = START
+    return held, words, history
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        order = np.argsort(words)
-        self.words, self.counts = words[order], counts[order]
-        self.classes = np.minimum(order, CLASSES - 1)
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether each token is in the table, its count and its class."""
-        if not len(self.words):
-            return np.zeros(len(tokens), bool), np.zeros(len(tokens), np.int64), np.full(len(tokens), CLASSES - 1)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        held = self.words[at] == tokens
-        return held, np.where(held, self.counts[at], 0), np.where(held, self.classes[at], CLASSES - 1)
+def _pair_keys(history: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return (history << np.uint64(TURN) | history >> np.uint64(64 - TURN)) ^ words
 
-    def pairs(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers of the class pairs along the texts; row CLASSES stands for the start of a text."""
-        held, counts, classes = self.find(tokens)
-        history = np.full(len(tokens), CLASSES)
-        history[1:] = classes[:-1]
-        history[before[:-1]] = CLASSES
-        return history * CLASSES + classes, held, counts
+
+def _often(column: str) -> Column:
+    return F.col(column).between(1, START)
+
+
+def _look_up(rows: DataFrame, column: str, few: DataFrame, many: DataFrame) -> DataFrame:
+    """Join facts on a word number: those of frequent words (``few``) are sent to the rows, so that these stay where they are."""
+    return (rows.where(_often(column)).join(F.broadcast(few), column)
+            .unionByName(rows.where(~_often(column)).join(many, column)))
+
+
+def count_pairs(docs: DataFrame, frequent) -> DataFrame:
+    """(history, word, times) over all texts, by word number; ``frequent`` is the broadcast table of frequent words."""
+    def count(batches):
+        for batch in batches:
+            for run in runs(batch):
+                tokens, before = _tokens(run.column("text"))
+                _, words, history = _numbers(frequent.value, tokens, before)
+                _, first, times = np.unique(_pair_keys(history, words), return_index=True, return_counts=True)
+                yield pa.record_batch({"history": history[first].view(np.int64), "word": words[first].view(np.int64), "times": times})
+    return (map_arrow(docs.select("text"), count, "history long, word long, times long")
+            .groupBy("history", "word").agg(F.sum("times").alias("times")))
+
+
+def _most_frequent(rows: DataFrame, most: int) -> tuple[dict[int, int], int]:
+    """How many rows have each value of times, and the value above which there are at most ``most`` rows."""
+    found = rows.groupBy("times").count().toArrow()
+    sizes = dict(sorted(zip(found["times"].to_pylist(), found["count"].to_pylist(), strict=True), reverse=True))
+    held = 0
+    for times, n in sizes.items():
+        held += n
+        if held > most:
+            return sizes, times
+    return sizes, 0
 
 
 def _per_text(values: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -120,83 +143,99 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     compared with A-Z lower-cased. Null texts count as empty. Rows equal in doc_id and text
     give one row. Without training texts every score rests on the unknown word alone.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("key"), "text", training.alias("train"))
+    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text", training.alias("train"))
+    spark = docs.sparkSession
     words = staged(count_words(docs.where("train")), "word-counts")
-    facts = words.agg(F.sum("times").alias("total"), F.count(F.lit(1)).alias("distinct"),
-                      *[F.count_if(F.col("times") == r).alias(str(r)) for r in range(1, DISCOUNTED + 2)]).first().asDict()
-    total, distinct = facts.pop("total") or 0, facts.pop("distinct")
-    shares = discounts({int(r): n for r, n in facts.items()})
+    sizes, least = _most_frequent(words, LOOKED_UP)
+    total, distinct = sum(r * n for r, n in sizes.items()), sum(sizes.values())
+    shares = discounts(sizes)
     # The unknown word has the mass that discounting sets free, and never none.
-    unknown = max(sum((1 - shares[r]) * r * facts[str(r)] for r in range(1, DISCOUNTED + 1)), 0.5)
-    whole = total if total > 0 and unknown > 0.5 else total + 0.5
-    top = words.orderBy(F.desc("times"), "word").limit(LOOKED_UP).toPandas()
-    frequent = Frequent(top["word"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64))
-    own = _kept(top["times"].to_numpy(np.int64)[:CLASSES - 1], shares) / whole
-    base = np.zeros(CLASSES)
-    base[:len(own)] = own
-    base[-1] = max(1 - own.sum(), unknown / whole)
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(frequent)
-
-    def count_pairs(batches):
-        for batch in batches:
-            pairs = np.zeros((CLASSES + 1) * CLASSES, np.int64)
-            for run in runs(batch):
-                pairs += np.bincount(shared.value.pairs(*_tokens(run.column("text")))[0], minlength=len(pairs))
-            at = np.flatnonzero(pairs)
-            yield pa.record_batch({"pair": at, "times": pairs[at]})
-
-    seen = (map_arrow(docs.where("train").select("text"), count_pairs, "pair long, times long")
-            .groupBy("pair").agg(F.sum("times").alias("times")).toPandas())
-    counts = np.zeros((CLASSES + 1) * CLASSES)
-    counts[seen["pair"].to_numpy(np.int64)] = seen["times"]
-    table = spark.sparkContext.broadcast(pair_table(counts.reshape(-1, CLASSES), base / base.sum()).ravel().astype(np.float32))
-    in_rest = np.log10(whole * base[-1])
-
-    def word_scores(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Base score of words by count, and log10 of their share of the common class."""
-        return np.log10((counts + 1) / (total + distinct + 1)), np.log10(np.where(counts > 0, _kept(counts, shares), unknown)) - in_rest
+    free = sum((1 - shares[r]) * r * sizes.get(r, 0) for r in range(1, DISCOUNTED + 1))
+    unknown = max(free, 0.5)
+    whole = total - free + unknown
+
+    top = words.where(F.col("times") > least).toArrow()
+    hashes, times = top["word"].to_numpy().view(np.uint64), top["times"].to_numpy()
+    order = np.argsort(hashes)
+    hashes, times = hashes[order], times[order]
+    frequent = spark.sparkContext.broadcast(hashes)
+    few = spark.createDataFrame(pa.table({"word": np.arange(1, len(hashes) + 1), "count": times}))
+    many = words.where(F.col("times") <= least).withColumnRenamed("times", "count")
+
+    pairs = staged(count_pairs(docs.where("train"), frequent), "pair-counts")
+    sizes, least_pair = _most_frequent(pairs, LOOKED_UP_PAIRS)
+    pair_shares = discounts(sizes)
+    pairs = _look_up(pairs, "word", few, many).select(
+        "history", "word", "times", _kept_column(F.col("times"), pair_shares).alias("kept"),
+        (_kept_column(F.col("count"), shares) / F.lit(float(whole))).alias("alone"))
+    left = F.greatest(1 - F.col("kept") / F.col("times"), 1 / (F.col("times") + 1))
+    # log10 of what a history leaves to unseen words over their probability, and of what it gives to a kept count.
+    histories = staged(
+        pairs.groupBy("history").agg(*[F.sum(c).alias(c) for c in ("times", "kept", "alone")])
+        .select("history", F.log10(left / F.greatest(1 - F.col("alone"), F.lit(float(unknown / whole)))).alias("back"),
+                F.log10((1 - left) / F.col("kept")).alias("own")), "histories")
+    seen = _look_up(pairs, "history", histories.where(_often("history")), histories.where(~_often("history")))
+    turned = F.shiftleft("history", TURN).bitwiseOR(F.shiftrightunsigned("history", 64 - TURN))
+    seen = staged(seen.select(
+        turned.bitwiseXOR(F.col("word")).alias("item"), "times",
+        (F.log10("kept") + F.col("own") - F.col("back") - F.log10("alone")).cast("float").alias("score")), "pairs")
+    top = seen.where(F.col("times") > least_pair).toArrow()
+    keys = top["item"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+
+    back = np.zeros(START + 1)
+    held_back = histories.where(_often("history")).select("history", "back").toArrow()
+    back[held_back["history"].to_numpy()] = held_back["back"].to_numpy()
+    lone = float(np.log10(unknown / whole))
+    shared = spark.sparkContext.broadcast({
+        "pairs": keys[order], "gains": top["score"].to_numpy()[order], "start": back[START],
+        # The last entry is that of words that are not frequent, until the stored ones are added.
+        "base": np.log10(np.append(times + 1, 1) / (total + distinct + 1)),
+        "score": np.append(np.log10(_kept(times, shares) / whole) + back[1:len(times) + 1], lone)})
 
     def score(batches):
+        table = shared.value
         for batch in batches:
             for run in runs(batch):
                 tokens, before = _tokens(run.column("text"))
-                pairs, held, counts = shared.value.pairs(tokens, before)
-                base_score, share = word_scores(counts)
-                common = held & (pairs % CLASSES == CLASSES - 1)
+                held, words, history = _numbers(frequent.value, tokens, before)
+                at = np.where(held, words - np.uint64(1), np.uint64(len(frequent.value))).astype(np.int64)
+                common, place = _find(table["pairs"], _pair_keys(history, words))
+                gains = np.zeros(len(tokens))
+                gains[common] = table["gains"][place[common]]
                 yield pa.record_batch({
                     "doc_id": run.column("doc_id"), "key": run.column("key"), "n_tokens": np.diff(before),
-                    "n_known": _per_text(held.astype(np.int64), before),
-                    "base_score": _per_text(np.where(held, base_score, 0.0), before),
-                    "score": _per_text(table.value[pairs] + np.where(common, share, 0.0), before)})
+                    "n_known": _per_text(held.astype(np.int64), before), "base_score": _per_text(table["base"][at], before),
+                    "score": _per_text(table["score"][at] + gains, before) + table["start"]})
 
-    def rare_words(batches):
+    def rare_items(batches):
         for batch in batches:
             for run in runs(batch):
                 tokens, before = _tokens(run.column("text"))
-                at = np.flatnonzero(~shared.value.find(tokens)[0])
-                of = np.searchsorted(before, at, "right") - 1
-                yield pa.record_batch({"doc_id": run.column("doc_id").take(pa.array(of)), "key": run.column("key").take(pa.array(of)),
-                                       "word": tokens[at].view(np.int64)})
+                held, words, history = _numbers(frequent.value, tokens, before)
+                pairs = _pair_keys(history, words)
+                rare = np.flatnonzero(~_find(shared.value["pairs"], pairs)[0])
+                items = np.concatenate([tokens[~held], pairs[rare]])
+                of = np.searchsorted(before, np.concatenate([np.flatnonzero(~held), rare]), "right") - 1
+                _, first, times = np.unique(items ^ mix(of.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
+                first = first[order := np.argsort(of[first], kind="stable")]
+                yield pa.record_batch({"key": run.column("key").take(pa.array(of[first])), "item": items[first].view(np.int64),
+                                       "n": times[order].astype(np.int32)})
 
     texts = docs.select("doc_id", "key", "text")
     found = (map_arrow(texts, score, "doc_id long, key long, n_tokens long, n_known long, base_score double, score double")
              .groupBy("doc_id", "key").agg(F.count(F.lit(1)).alias("copies"), *[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
-    times = F.coalesce("times", F.lit(0))
-    kept = F.when(times > DISCOUNTED, times.cast("double"))
-    for r in range(1, DISCOUNTED + 1):
-        kept = kept.when(times == r, F.lit(float(r * shares[r])))
-    rare = (map_arrow(texts, rare_words, "doc_id long, key long, word long").join(words, "word", "left")
-            .groupBy("doc_id", "key").agg(
-                F.count("times").alias("more_known"),
-                F.sum(F.log10((times + 1) / F.lit(float(total + distinct + 1)))).alias("more_base"),
-                F.sum(F.log10(kept.otherwise(F.lit(float(unknown)))) - F.lit(float(in_rest))).alias("more_score")))
-    rare = rare.withColumnsRenamed({"doc_id": "_doc", "key": "_key"})
+    stored = (many.join(histories.where(~_often("history")), F.col("word") == F.col("history"), "left")
+              .select(F.col("word").alias("item"), F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("base"),
+                      (F.log10(_kept_column(F.col("count"), shares) / F.lit(float(whole))) + F.coalesce("back", F.lit(0.0)) - F.lit(lone)).alias("gain"))
+              .union(seen.where(F.col("times") <= least_pair).select("item", F.lit(0), F.lit(0.0), F.col("score").cast("double"))))
+    rare = (map_arrow(texts.select("key", "text"), rare_items, "key long, item long, n int").join(stored, "item")
+            .groupBy(F.col("key").alias("_key")).agg(*[F.sum(F.col("n") * F.col(c)).alias(c) for c in ("known", "base", "gain")]))
     more = lambda c: F.coalesce(F.col(c), F.lit(0)) / F.col("copies")
-    return (found.join(rare, F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("key").eqNullSafe(F.col("_key")), "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + more("more_known")).cast("long").alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more("more_base")).alias("base_score"),
-                    (F.col("score") + more("more_score")).alias("score")))
+    return (found.join(rare, F.col("key") == F.col("_key"), "left")
+            .select("doc_id", "n_tokens", (F.col("n_known") + more("known")).cast("long").alias("n_known"),
+                    F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more("base")).alias("base_score"),
+                    (F.col("score") + more("gain")).alias("score")))
 
 
 def held_out() -> Column:
