@@ -129,6 +129,14 @@ def test_near_threshold_lines_are_counted_exactly(spark):
     assert {r.doc_id // 100 for r in cut.collect()} == set(range(lines.SITES, 16))
 
 
+def test_long_passages_need_two_sites(spark):
+    passages = {n: invented(70 + n, n) for n in (49, 50, 51)}
+    rows = [(10 * n + i, f"{text}\nown {n} {i}", None, site, 0, "", 0) for n, text in passages.items() for i, site in enumerate("aab")]
+    rows += [(900 + i, invented(99, 60), None, "a", 0, "", 0) for i in range(3)]
+    cut = lines.drop_boilerplate(spark.createDataFrame(rows, SCHEMA)).where("n_removed > 0").collect()
+    assert {r.doc_id: r.text for r in cut} == {10 * n + i: f"own {n} {i}" for n in (50, 51) for i in (1, 2)}
+
+
 def linked_groups(sets: dict, percent: int) -> dict:
     group = {i: i for i in sets}
     for a, b in itertools.combinations(sorted(sets), 2):
