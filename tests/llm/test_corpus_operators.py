@@ -225,6 +225,13 @@ def test_language_of_held_out_texts(spark):
     assert (chances.argmax(1) == [0] * 10 + [1] * 10).mean() >= 0.9
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [(i, f"text {i}", "rare" if i in (700, 1400) else "common", None, 0, "", 0) for i in range(2000)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    texts, langs = language.training_sample(frame.union(frame), sharding.F.lit(True), 50)
+    assert collections.Counter(langs) == {"common": 50, "rare": 2} and len(set(texts)) == 52
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers.
     digits = lambda s: re.sub(r"\D", "", s)

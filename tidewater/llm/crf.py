@@ -130,8 +130,9 @@ def train(features: list[np.ndarray], sizes: list[int], gold: np.ndarray, before
             s += slope ** 2
             w += rate * slope / np.sqrt(s)
         # Expected moves from neighbouring posteriors, exact when the labels of neighbours are certain.
-        joint = found[inner - 1][:, :, None] * np.exp(moves) * (found[inner] / np.maximum(found[inner - 1] @ np.exp(moves), 1e-9))[:, None, :]
-        slope = (seen - joint.sum(0)).astype(np.float32)
+        earlier, step = found[inner - 1], np.exp(moves)
+        joint = step * (earlier.T @ (found[inner] / np.maximum(earlier @ step, 1e-9)))
+        slope = (seen - joint).astype(np.float32)
         move_squares += slope ** 2
         moves += rate * slope / np.sqrt(move_squares)
     return weights, moves

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm import crf
@@ -20,7 +20,7 @@ from tidewater.llm.words import find_words, hash_words, runs, text_bytes
 from tidewater.sources.tables import load
 
 UNKNOWN = "und"
-SAMPLE = 800                 # labelled documents that the model is fitted on, whole texts, in hash order
+SAMPLE = 800                 # labelled documents of each language that the model is fitted on, whole texts, in hash order
 LINES_TOGETHER = 4           # lines of different documents in one training sequence
 TABLE_BITS = 17              # size of each hashed weight table
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -44,19 +44,27 @@ def fit(texts: list[str], langs: list[str]) -> dict:
     names = sorted(set(langs))
     lines = [(line, names.index(lang)) for text, lang in zip(texts, langs, strict=True) for line in text.split("\n") if line.strip()]
     order = np.random.default_rng(3).permutation(len(lines))
-    col = pa.array([lines[i][0] for i in order], pa.string())
-    data, offsets = text_bytes(col)
-    starts, ends, before = find_words(data, offsets)
-    gold = np.repeat(np.array([lines[i][1] for i in order], np.int64), np.diff(before))
-    grams3, grams4, whole = _features(data, starts, ends)
-    inside = np.zeros(len(data) + 1, np.int64)
-    np.add.at(inside, starts, 1)
-    np.add.at(inside, ends, -1)
-    held = np.flatnonzero(np.cumsum(inside)[:-1] > 0)
-    of = np.searchsorted(starts, held, "right") - 1
+    three, four, whole, of, counts, words = [], [], [], [], [], 0
+    for run in runs(pa.record_batch({"text": pa.array([lines[i][0] for i in order], pa.string())})):
+        data, offsets = text_bytes(run.column("text"))
+        starts, ends, before = find_words(data, offsets)
+        grams3, grams4, lexicon = _features(data, starts, ends)
+        inside = np.zeros(len(data) + 1, np.int8)
+        np.add.at(inside, starts, 1)
+        np.add.at(inside, ends, -1)
+        held = np.flatnonzero(np.cumsum(inside)[:-1] > 0)
+        of.append((np.searchsorted(starts, held, "right") - 1 + words).astype(np.int32))
+        three.append(grams3[held])
+        four.append(grams4[held])
+        whole.append(lexicon)
+        counts.append(np.diff(before))
+        words += len(starts)
+    three, four, whole, of, counts = map(np.concatenate, (three, four, whole, of, counts))
+    gold = np.repeat(np.array([lines[i][1] for i in order], np.int64), counts)
+    before = np.concatenate([[0], np.cumsum(counts)])
     spliced = np.append(before[:-1:LINES_TOGETHER], before[-1])
     size = 1 << TABLE_BITS
-    weights, moves = crf.train([(grams3[held], of), (grams4[held], of), whole], [size] * 3, gold, spliced, len(names))
+    weights, moves = crf.train([(three, of), (four, of), whole], [size] * 3, gold, spliced, len(names))
     return {"names": names, "weights": weights, "moves": moves}
 
 
@@ -75,11 +83,14 @@ def label_words(model: dict, col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def training_sample(docs: DataFrame, usable: Column, most: int = SAMPLE) -> tuple[list[str], list[str]]:
-    """At most ``most`` labelled texts, chosen by hash of the document."""
+    """At most ``most`` labelled texts of each language, chosen by hash of the document. Repeated rows count once."""
+    order = ["lang", "_at", "_text"]
     rows = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("lang") != UNKNOWN))
-            .select("lang", "text", F.xxhash64("doc_id").alias("_at"))
-            .orderBy("_at", F.xxhash64("text")).limit(most).collect())
-    return [r.text for r in rows], [r.lang for r in rows]
+            .select("lang", F.xxhash64("doc_id").alias("_at"), F.xxhash64("text").alias("_text"), "text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_at", "_text"))
+    chosen = rows.select(order).distinct().withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
+    found = rows.join(F.broadcast(chosen), order).groupBy(order).agg(F.first("text").alias("text")).orderBy("_at", "_text", "lang").collect()
+    return [r.text for r in found], [r.lang for r in found]
 
 
 def identify_languages(docs: DataFrame, model: dict | None) -> DataFrame:
