@@ -187,6 +187,41 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(1500, 1505))
 
 
+def test_small_groups_are_found_beside_a_large_one(monkeypatch):
+    rng = np.random.default_rng(6)
+    pairs = np.repeat(rng.normal(size=(100, 32)), 2, axis=0)
+    vectors = np.concatenate([np.tile(rng.normal(size=32), (400, 1)), pairs]) + rng.normal(size=(600, 32)) * 0.01
+    length = np.linalg.norm(vectors, axis=1)
+    index = {"ids": np.arange(600), "vectors": vectors, "length": length, "unit": (vectors / length[:, None]).astype(np.float32), "layers": []}
+
+    def narrow(unit, layers, queries, width):
+        """Finds only members of the large group unless the beam is wide."""
+        scores = queries @ unit.T
+        if width < 128:
+            scores[:, 400:] = -1
+        ids = np.argsort(-scores, axis=1)[:, :width]
+        return ids, np.take_along_axis(scores, ids, 1)
+
+    monkeypatch.setattr(neighbours, "search", narrow)
+    q, v = neighbours.linked(index, np.arange(600), vectors, 0.9)
+    assert {(i, i ^ 1) for i in range(400, 600)} <= set(zip(q.tolist(), v.tolist(), strict=True))
+
+
+def test_equal_vectors_count_as_links(spark):
+    rng = np.random.default_rng(8)
+    vectors = [[1.0] * 8] * 500 + np.repeat(rng.normal(size=(20, 8)), 2, axis=0).tolist()
+    rows = [(i, v) for i, v in enumerate(vectors)]
+    unit = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    got = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    group = {i: i for i in range(540)}
+    for a, b in np.argwhere(near):
+        if group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = {i: low if g == high else g for i, g in group.items()}
+    assert got == {i: (near[i].sum() - 1, group[i]) for i in range(540)}
+
+
 def test_field_agrees_with_a_pass_word_by_word():
     rng = np.random.default_rng(0)
     before = np.cumsum([0, 3, 0, 200, 64, 1])

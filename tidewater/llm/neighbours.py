@@ -1,7 +1,8 @@
 """Near-duplicate vectors by navigable small-world graphs.
 
 Vectors are dealt to shards, and each shard builds a layered graph of near
-neighbours. Every vector is then searched in every shard, in blocks. A search keeps
+neighbours. Equal vectors are one entry with a count, so copies cannot fill the
+lists. Every vector is then searched in every shard, in blocks. A search keeps
 a beam of the best vectors seen; beams widen for vectors whose beam is full of
 links, and for a whole block when an audit against all vectors of the shard shows
 that links were missed. Found pairs are checked by cosine in double precision.
@@ -29,7 +30,8 @@ TASK_ROWS = 32_768       # vectors that a task searches in one graph; each task
 NEIGHBOURS = 16          # links of a graph node
 BEAM = 32                # first width of a search
 AUDITED = 64             # vectors of a block compared with the whole shard
-RECALL = 0.98            # audits below this widen the beam
+RECALL = 0.98            # a mean share of found links below this, over audited vectors, widens the beam
+OFTEN = 1024             # vectors with more than this fraction of all rows as copies are sent to the rows
 VISITED_BYTES = 64 << 20
 
 
@@ -162,19 +164,21 @@ def _link_back(vectors: np.ndarray, table: np.ndarray, new: np.ndarray) -> None:
     table[targets] = _choose(vectors, targets, ids, scores)
 
 
-def linked(index: dict, queries: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers (query, vector) of all pairs found at or above the similarity.
+def linked(index: dict, own: np.ndarray, queries: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers (query, vector) of all pairs found at or above the similarity; ``own`` has the queries' ids.
 
     A query whose beam holds nothing but links is searched again with twice the
     width. Audited queries are compared with every vector of the shard; if they miss
-    links, the whole block starts over with a wider beam.
+    links, the whole block starts over with a wider beam. Each audited query that has
+    links to others counts alike, however many they are.
     """
     unit, layers = index["unit"], index["layers"]
     length = np.linalg.norm(queries, axis=1)
     small = (queries / length[:, None]).astype(np.float32)
     near_enough = similarity - 1e-4
     audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = small[audited] @ unit.T >= near_enough
+    truth = ((small[audited] @ unit.T >= near_enough) & (own[audited, None] != index["ids"])).sum(1)
+    has = truth > 0
     beam = BEAM
     while True:
         left, width, pairs = np.arange(len(queries)), beam, []
@@ -185,8 +189,8 @@ def linked(index: dict, queries: np.ndarray, similarity: float) -> tuple[np.ndar
             pairs.append(np.stack([left[r], ids[r, c]]))
             left, width = left[full], 2 * width
         q, v = np.concatenate(pairs, axis=1)
-        hits = np.bincount(q, minlength=len(queries))[audited].sum()
-        if beam >= len(unit) or hits >= RECALL * truth.sum():
+        hits = np.bincount(q[own[q] != index["ids"][v]], minlength=len(queries))[audited]
+        if beam >= len(unit) or not has.any() or np.minimum(hits[has] / truth[has], 1).mean() >= RECALL:
             break
         beam *= 2
     cosine = np.einsum("id,id->i", queries[q], index["vectors"][v]) / (length[q] * index["length"][v])
@@ -212,21 +216,21 @@ def _forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[moved], nodes[low[moved]]
 
 
-def _matrix(packed: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(packed: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = packed.values
     values = rows.field("embedding")
-    return rows.field("vec_id").to_numpy(), values.flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
+    return rows.field("vec_id").to_numpy(), rows.field("copies").to_numpy(), values.flatten().to_numpy().reshape(len(rows), -1).astype(np.float64)
 
 
 def _build_shards(batches):
     for batch in batches:
         for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("rows"), strict=True):
-            ids, vectors = _matrix(packed)
+            ids, copies, vectors = _matrix(packed)
             order = np.random.default_rng(7).permutation(np.argsort(ids))
-            ids, vectors = ids[order], vectors[order]
+            ids, copies, vectors = ids[order], copies[order], vectors[order]
             length = np.linalg.norm(vectors, axis=1)
             unit = (vectors / length[:, None]).astype(np.float32)
-            index = {"ids": ids, "vectors": vectors, "length": length, "unit": unit, "layers": [table.astype(np.int32) for table in build(unit)]}
+            index = {"ids": ids, "copies": copies, "vectors": vectors, "length": length, "unit": unit, "layers": [table.astype(np.int32) for table in build(unit)]}
             yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "index": pa.array([pickle.dumps(index)], pa.binary())})
 
 
@@ -245,37 +249,50 @@ def link_vectors(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                  .dropDuplicates(["vec_id"]), "vectors")
     sizes = fit.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     ids = rows.select("vec_id").distinct()
+    # Two hashes of 64 bits stand for a vector's values.
+    same = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")]
     if sizes is None:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     fit = fit.where(F.size("embedding") == sizes["size"])
+    unique = staged(fit.groupBy(*same).agg(F.min_by("embedding", "vec_id").alias("embedding"), F.min("vec_id").alias("vec_id"),
+                                           F.count(F.lit(1)).alias("copies")), "unique-vectors")
     shards = max(LEAST_SHARDS, math.ceil(sizes["count"] / SHARD_ROWS))
     blocks = math.ceil(sizes["count"] / TASK_ROWS)
     packed = lambda name, parts: (
-        fit.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(parts)).cast("int").alias(name))
-        .agg(F.collect_list(F.struct("vec_id", "embedding")).alias("rows")))
+        unique.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(parts)).cast("int").alias(name))
+        .agg(F.collect_list(F.struct("vec_id", "copies", "embedding")).alias("rows")))
     index = staged(map_arrow(packed("shard", shards), _build_shards, "shard int, index binary"), "vector-graphs")
 
     def look_up(batches):
         for batch in batches:
             for graph, packed_rows in zip(batch.column("index"), batch.column("rows"), strict=True):
                 index = pickle.loads(graph.as_buffer())
-                ids, vectors = _matrix(packed_rows)
+                ids, _, vectors = _matrix(packed_rows)
                 for start in range(0, len(ids), BLOCK_ROWS):
                     own = ids[start:start + BLOCK_ROWS]
-                    q, v = linked(index, vectors[start:start + BLOCK_ROWS], similarity)
+                    q, v = linked(index, own, vectors[start:start + BLOCK_ROWS], similarity)
                     other = own[q] != index["ids"][v]
                     a, b = own[q[other]], index["ids"][v[other]]
                     node, low = _forest(a, b)
                     yield pa.record_batch({"a": np.concatenate([own, node]), "b": np.concatenate([own, low]),
-                                           "links": np.concatenate([np.bincount(q[other], minlength=len(own)), np.zeros(len(node), int)])})
+                                           "links": np.concatenate([np.bincount(q[other], index["copies"][v[other]], len(own)).astype(np.int64), np.zeros(len(node), int)])})
 
     tasks = (packed("block", blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
              .join(index, "shard").repartition(blocks * shards, "block", "shard"))
     found = staged(map_arrow(tasks.select("index", "rows"), look_up, "a long, b long, links long"), "vector-links")
     counts = found.groupBy("a").agg(F.sum("links").alias("n_links"))
     groups = components(found.where("a != b").select("a", "b"))
+    answers = staged(
+        unique.drop("embedding").join(counts, F.col("vec_id") == F.col("a"), "left").join(groups, F.col("vec_id") == F.col("node"), "left")
+        .select("h1", "h2", "copies", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("component", "vec_id").alias("component")), "vector-answers")
+    often = F.col("copies") > sizes["count"] / OFTEN
+    hashed = fit.select("vec_id", *same)
+    near = hashed.join(F.broadcast(answers.where(often)), ["h1", "h2"])
+    far = hashed.join(F.broadcast(answers.where(often).select("h1", "h2")), ["h1", "h2"], "left_anti").join(answers.where(~often), ["h1", "h2"])
+    found = near.unionByName(far).select(F.col("vec_id").alias("_id"), "n_links", "component")
     component = F.coalesce("component", "vec_id")
-    return (ids.join(counts, F.col("vec_id") == F.col("a"), "left").join(groups, F.col("vec_id") == F.col("node"), "left")
+    return (ids.join(found, F.col("vec_id") == F.col("_id"), "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
                     (F.col("vec_id") == component).alias("kept")))
 
