@@ -57,3 +57,22 @@ def running_totals(df: DataFrame, group: str, order: str, value: str, ranges_log
     return (cut.join(starts, [group, "_range"])
             .withColumn("before", F.col("_start") + F.coalesce(F.sum(value).over(in_range), F.lit(0)))
             .drop("_range", "_start"))
+
+
+def ranked(df: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """Add ``at``, a row's place from 0 in its group by ``order``, and ``total``, the rows of the group.
+
+    Rows are sorted by range over all tasks, so a group of any size is spread out; only
+    the row counts of the sorted parts are added up in one place. Equal rows get places
+    next to each other. ``df`` should be a stored table, as it is read twice.
+    """
+    keys = [group, *order, "_tie"]
+    placed = staged(df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .drop("_tie").withColumn("_id", F.monotonically_increasing_id()), "ranked")
+    part = F.shiftright("_id", 33)
+    parts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = (placed.withColumn("_part", part).join(parts.select("_part", before.alias("_before")), "_part")
+              .withColumn("at", F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    firsts = placed.groupBy(group).agg(F.min("at").alias("_first"), F.count(F.lit(1)).alias("total"))
+    return placed.join(firsts, group).select(*df.columns, (F.col("at") - F.col("_first")).alias("at"), "total")
