@@ -65,10 +65,13 @@ def _grow(n: int) -> None:
         _inverses = np.concatenate([[np.uint64(1)], np.full(n, inverse)]).cumprod(dtype=np.uint64)
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word of the texts, and how many words the texts before each text have."""
+def find_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word of the texts, and how many words the texts before each text have.
+
+    ``gaps`` tells for each byte value whether it stands between words.
+    """
     gap = np.ones(len(data) + 1, bool)
-    gap[:-1] = _IS_SPACE[data]
+    gap[:-1] = gaps[data]
     inner = offsets[1:-1]
     inner = inner[inner < len(data)]
     starts_here = gap[:-1].copy()
