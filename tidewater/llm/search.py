@@ -32,7 +32,8 @@ BLOCK_TERMS = 1 << 14      # about the most query terms that are searched for at
 TREE_DOCUMENTS = 1 << 13   # documents in one tree
 TREE_TERMS = 1 << 22       # a tree is closed early once its documents hold so many terms
 LEAF = 32                  # most documents in a leaf
-SHARED_BANDS, OWN_BANDS = 16, 112
+SHARED_BANDS, OWN_BANDS = 128, 112
+BANDS_OF_FREQUENCY = 8     # bands for shared terms that about as many documents have
 _BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 NO_ID = np.iinfo(np.int64).min   # stands for a null doc_id, which comes first
 _SLACK = 1e-6              # bounds are raised by this share, far above the error of sums of doubles
@@ -207,10 +208,11 @@ def _search_block(docs: DataFrame, queries: pa.Table, most: int) -> DataFrame:
     owners = np.bincount(places, minlength=len(wanted))
     owner = np.zeros(len(wanted), np.int64)
     owner[places] = numbers
-    rarity = np.minimum(np.log2((texts + 1) / (holding + 1)), SHARED_BANDS - 1).astype(int)
+    rarity = np.minimum(np.log2((texts + 1) / (holding + 1)), SHARED_BANDS // BANDS_OF_FREQUENCY - 1).astype(int)
+    alike = rarity * BANDS_OF_FREQUENCY + np.arange(len(wanted)) % BANDS_OF_FREQUENCY
     order = np.argsort(numbers, kind="stable")
     shared = spark.sparkContext.broadcast({
-        "names": list(names), "weights": weights, "band": np.where(owners > 1, rarity, SHARED_BANDS + owner % OWN_BANDS),
+        "names": list(names), "weights": weights, "band": np.where(owners > 1, alike, SHARED_BANDS + owner % OWN_BANDS),
         "queries": np.split(places[order], np.cumsum(np.bincount(numbers))[:-1])})
 
     def search(batches):
