@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lines import T0, customers_df, line, lines_df, products_df
 from tidewater.operators import upkeep
+from tidewater.operators.snapshots import SnapshotTable, compact
 from tidewater.plans import medallion, views
 from tidewater.plans.usage import load_partitioned
 from tidewater.sources.sinks import export_result, read_export
@@ -96,6 +98,12 @@ def test_profile_merge_order_deletes_and_incremental_batches(spark):
     cols = ["customer_id", "email", "segment", "region", "loyalty_tier", "last_changed_at"]
     assert _same(merged.select(*cols), medallion.upsert_profiles(target, changes).select(*cols))
     assert _same(rerun.select(*cols), merged.select(*cols))
+    # A change that is delivered last, though it was made and received before all others.
+    late = changes.where("update_id = 10").withColumns({"update_id": F.lit(9).cast("long"), "changed_at": F.lit(t(1)).cast("timestamp_ntz"),
+                                                        "received_at": F.lit(t(1)).cast("timestamp_ntz"), "region": F.lit("Latin America")})
+    merged = medallion.apply_profile_changes(spark, target, changes.union(late), store)
+    assert merged.where("customer_id = 1").first().region == "Latin America"
+    assert _same(merged.select(*cols), medallion.upsert_profiles(target, changes.union(late)).select(*cols))
 
 
 def _summary_inputs(spark):
@@ -183,24 +191,39 @@ def _fragmented(spark, n_files=11):
 
 
 def test_compaction_keeps_rows_lowers_file_count_and_is_idempotent(spark):
-    src = _fragmented(spark)
-    health = upkeep.table_health(upkeep.read_table(spark, src)).first()
+    src = upkeep.read_table(spark, _fragmented(spark))
+    health = upkeep.table_health(src).first()
     assert health.file_count == 11 and health.needs_compaction
     target_bytes = health.total_bytes // 3 + 1
-    out1 = f"{_scratch()}/c1"
-    upkeep.compact(spark, src, out1, target_bytes)
-    assert _same(upkeep.read_table(spark, out1), upkeep.read_table(spark, src))
-    assert upkeep.table_health(upkeep.read_table(spark, out1)).first().file_count == 3
-    out2 = f"{_scratch()}/c2"
-    done = upkeep.compact(spark, out1, out2, target_bytes)
-    assert done["rewritten_files"] == 0 and not os.path.exists(out2)
-    assert _same(upkeep.read_compacted(spark, done), upkeep.read_table(spark, src))
-    partial = upkeep.compact(spark, src, f"{_scratch()}/c3", target_bytes * 100,
-                             where=F.col("order_id") < 300)
-    assert partial["rewritten_files"] == 3 and partial["written_files"] == 1 and partial["kept_files"] == 8
-    assert _same(upkeep.read_compacted(spark, partial), upkeep.read_table(spark, src))
-    untouched = [f for f in partial["files"] if f.startswith("file:" + src) or f.startswith(src)]
-    assert len(untouched) == 8
+    table = SnapshotTable(spark, f"{_scratch()}/table")
+    assert table.version() == 0 and table.add(src) == 1
+    done = compact(table, target_bytes)
+    assert done == {"version": 2, "rewritten_files": 11, "written_files": 3}
+    assert _same(table.read(), src) and _same(table.read(1), src)
+    assert upkeep.table_health(table.read()).first().file_count == 3
+    assert compact(table, target_bytes) == {"version": 2, "rewritten_files": 0, "written_files": 0}
+
+
+def test_compaction_leaves_large_and_unmatched_files_alone(spark):
+    src = upkeep.read_table(spark, _fragmented(spark))
+    table = SnapshotTable(spark, f"{_scratch()}/table")
+    table.add(src)
+    size = max(r.bytes for r in table.files(1).collect())
+    partial = compact(table, size * 100, F.col("order_id") < 300)
+    assert partial == {"version": 2, "rewritten_files": 3, "written_files": 1}
+    files = lambda v: {r.file for r in table.files(v).collect()}
+    assert len(files(2) & files(1)) == 8 and len(files(2)) == 9 and _same(table.read(), src)
+    # Files that reach half the target are not touched for the sake of new small ones.
+    compact(table, size * 100)
+    large = files(3)
+    for k in range(2):
+        src.limit(5).coalesce(1).write.parquet(extra := f"{_scratch()}/extra{k}")
+        table.add(upkeep.read_table(spark, extra))
+    total = sum(r.bytes for r in table.files().collect())
+    assert compact(table, int(total * 0.9))["rewritten_files"] == 2
+    assert large < files(None) and len(files(None)) == 2
+    with pytest.raises(RuntimeError):
+        table.publish(table.files(), 1)
 
 
 def test_clustering_makes_a_quarter_filter_skip_files(spark):

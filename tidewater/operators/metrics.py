@@ -37,14 +37,15 @@ class Field:
     needs: tuple[str, ...] = ()
     display: str | None = None
     synonyms: tuple[str, ...] = ()
+    text: str | None = None
 
 
 @dataclass(frozen=True)
 class Measure:
     """An aggregate (``agg``) or a measure derived from others (``derive`` over their unrounded values).
 
-    ``fmt`` turns the unrounded value into the published one: ``money2``,
-    ``ratio<n>`` or ``plain``.
+    ``fmt`` turns the unrounded value into the published number: ``money2``,
+    ``ratio<n>`` or ``plain``. ``text`` says how it is written as text (``as_text``).
     """
     name: str
     agg: Callable[[], Column] | None = None
@@ -53,6 +54,8 @@ class Measure:
     needs: tuple[str, ...] = ()
     fmt: str = "plain"
     display: str | None = None
+    synonyms: tuple[str, ...] = ()
+    text: str | None = None
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,37 @@ def _format(value: Column, fmt: str) -> Column:
     raise ValueError(f"unknown format {fmt!r}")
 
 
+def as_text(value: Column, style: str | None) -> Column:
+    """A value as people read it: ``currency<n>`` gives $1,234.50, ``percent<n>`` 37.5%, ``month`` Jan 2025.
+
+    Numbers are rounded half-up from the unrounded value, to n places; zero has no sign.
+    Without a style the value stays as it is.
+    """
+    if style is None:
+        return value
+    if style == "month":
+        return F.date_format(value, "MMM yyyy")
+    places = int(style[-1])
+    rounded = F.round(value.cast("decimal(38,12)"), places)
+    sign = F.when(rounded < 0, "-").otherwise("")
+    number = F.format_number(F.abs(rounded), places)
+    if style == f"currency{places}":
+        return F.concat(sign, F.lit("$"), number)
+    if style == f"percent{places}":
+        return F.concat(sign, number, F.lit("%"))
+    raise ValueError(f"unknown text style {style!r}")
+
+
+def names_of(items: Sequence[Field | Measure | Filter]) -> dict[str, list]:
+    """The items under every name that a query may use for them: name, display name and synonyms, in lower case."""
+    index: dict[str, list] = {}
+    for item in items:
+        names = {item.name, getattr(item, "display", None) or item.name, *getattr(item, "synonyms", ())}
+        for name in {n.casefold() for n in names}:
+            index.setdefault(name, []).append(item)
+    return index
+
+
 @dataclass(frozen=True)
 class Metrics:
     source: DataFrame
@@ -88,16 +122,13 @@ class Metrics:
                        filters=self.filters + tuple(filters))
 
     def _lookup(self, items, name: str, what: str):
-        for it in items:
-            if it.name == name:
-                return it
-        matches = [it for it in items if name == getattr(it, "display", None)
-                   or name in getattr(it, "synonyms", ())]
-        if len(matches) == 1:
-            return matches[0]
+        exact = [it for it in items if it.name == name]
+        matches = exact or names_of(items).get(name.casefold(), [])
         if len(matches) > 1:
             raise ValueError(f"ambiguous {what} {name!r}")
-        raise KeyError(f"unknown {what} {name!r}")
+        if not matches:
+            raise KeyError(f"unknown {what} {name!r}")
+        return matches[0]
 
     def measure(self, name: str) -> Measure:
         return self._lookup(self.measures, name, "measure")
@@ -119,14 +150,15 @@ class Metrics:
               where: Column | None = None, where_needs: Sequence[str] = (), filters: Sequence[str] = (),
               having: Callable[[Mapping[str, Column]], Column] | None = None,
               order_by: Callable[[Mapping[str, Column]], Sequence[Column]] | None = None,
-              field_needs: Sequence[str] = (), formatted: bool = False) -> DataFrame:
+              field_needs: Sequence[str] = (), formatted: bool = False, text: bool = False) -> DataFrame:
         """Evaluate ``measures`` grouped by ``fields``.
 
         Order: source, needed joins, filters, field expressions, aggregation,
         derived measures, measure filter (``having``), sort. ``having`` and
         ``order_by`` receive the unrounded measure values by name. Fields and
-        measures may be named by name, display name or synonym; with
-        ``formatted`` the result is rendered for display.
+        measures may be named by name, display name or synonym, in any case; with
+        ``formatted`` the result is rendered for display, and with ``text`` columns keep
+        their names and values are written in their text style.
         """
         measures = [self.measure(n).name for n in measures]
         keys: list[str] = []
@@ -173,6 +205,10 @@ class Metrics:
             out = out.filter(having(raw))
         if order_by is not None:
             out = out.orderBy(*order_by(raw))
+        if text:
+            styles = {f.name: f.text for f in self.fields}
+            return out.select(*[as_text(F.col(k), styles.get(k)).alias(k) for k in keys],
+                              *[as_text(raw[n], self.measure(n).text).alias(n) for n in measures])
         result = out.select(*keys, *[_format(raw[self.measure(n).name], self.measure(n).fmt).alias(n)
                                      for n in measures])
         return self.formatted(result, keys, measures) if formatted else result

@@ -1,4 +1,4 @@
-"""Table upkeep for folders of Parquet files: health, file statistics, skipping, compaction, clustering.
+"""Table upkeep for folders of Parquet files: health, file statistics, skipping, clustering.
 
 Per-file figures come from the ``_metadata`` columns of a scan (file path
 and size), aggregated on the executors; only the final per-file or
@@ -89,72 +89,6 @@ def _measure(df: DataFrame) -> tuple[int, int]:
     return (row["file_count"] or 0), (row["total_bytes"] or 0)
 
 
-def compact(spark: SparkSession, source: str, target: str, target_bytes: int = TARGET_FILE_BYTES,
-            where: Column | None = None) -> dict:
-    """Rewrite the small files of ``source`` into ``target`` as the fewest files of about ``target_bytes``.
-
-    With ``where``, only files holding matching rows are rewritten. Files
-    that are not rewritten stay where they are, untouched: no bytes pass
-    through the driver. The result lists every data file of the compacted
-    table (``files``: new files in ``target`` plus the untouched originals);
-    ``read_compacted`` reads it. When the chosen files are already at their
-    minimal count, or were written by an earlier compaction at the same
-    target size, nothing is rewritten. Only file names and sizes reach the
-    driver.
-    """
-    df = read_table(spark, source)
-    files = file_sizes(df)
-    if where is not None:
-        hits = df.select(F.col("_metadata.file_path").alias("file_path"), where.alias("_hit")) \
-            .groupBy("file_path").agg(F.max(F.col("_hit").cast("int")).alias("_hit"))
-        files = files.join(hits, "file_path", "left")
-    else:
-        files = files.withColumn("_hit", F.lit(1))
-    listing = files.select("file_path", "size", "_hit").collect()   # one row per data file
-    all_paths = [r["file_path"] for r in listing]
-    chosen_rows = [r for r in listing if r["_hit"] == 1]
-    chosen_paths = [r["file_path"] for r in chosen_rows]
-    total = sum(r["size"] for r in chosen_rows)
-    n = target_file_count(total, target_bytes)
-    already = _compacted_files(spark, source, target_bytes)
-    rewrite = len(chosen_paths) > n and not (already and {_name(p) for p in all_paths} <= already)
-    chosen_set = set(chosen_paths)
-    keep = [p for p in all_paths if p not in chosen_set] if rewrite else all_paths
-    written: list[str] = []
-    if rewrite:
-        part = df.filter(F.col("_metadata.file_path").isin(chosen_paths)) if where is not None else df
-        part.repartition(n).write.mode("overwrite").parquet(target)
-        _record_compaction(spark, target, target_bytes)
-        written = read_table(spark, target).inputFiles()
-    return {"rewritten_files": len(chosen_paths) if rewrite else 0, "written_files": len(written),
-            "kept_files": len(keep), "files": list(written) + keep}
-
-
-def read_compacted(spark: SparkSession, result: dict) -> DataFrame:
-    """The rows of a compacted table from ``compact``'s result."""
-    return spark.read.parquet(*result["files"])
-
-
-def _name(path: str) -> str:
-    return path.rstrip("/").rsplit("/", 1)[-1]
-
-
-def _record_compaction(spark: SparkSession, target: str, target_bytes: int) -> None:
-    """Note, beside the data, which files a compaction at ``target_bytes`` left, so a rerun can skip them."""
-    names = [_name(p) for p in read_table(spark, target).inputFiles()]
-    (spark.createDataFrame([(n, target_bytes) for n in names], "file string, target_bytes long")
-     .coalesce(1).write.mode("overwrite").json(f"{target}/_compaction"))
-
-
-def _compacted_files(spark: SparkSession, source: str, target_bytes: int) -> set[str]:
-    """Files that an earlier compaction at the same target wrote into ``source`` (empty if none)."""
-    try:
-        log = spark.read.schema("file string, target_bytes long").json(f"{source}/_compaction")
-        return {r["file"] for r in log.filter(F.col("target_bytes") == target_bytes).collect()}
-    except Exception:
-        return set()
-
-
 def cluster(spark: SparkSession, source: str, target: str, keys: Sequence[str],
             target_bytes: int = TARGET_FILE_BYTES, files: int | None = None) -> DataFrame:
     """Rewrite so that nearby key values share files: range-partition on ``keys``, sort within files.

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -145,6 +148,55 @@ SELECT CAST(date_trunc('month', order_ts) AS DATE) AS order_month, segment, """
 FROM sales GROUP BY ALL"""
 
 
+def _exact_ratio(num, den, scale: int = 1):
+    """A quotient of exact sums as a decimal, so that rounding it later sees every digit; null when ``den`` is 0."""
+    return F.try_divide((num.cast("decimal(20,6)") * F.lit(Decimal(scale))).cast("decimal(24,6)"), den.cast("decimal(20,6)"))
+
+
+def dashboard_metrics(base: Metrics) -> Metrics:
+    """The shared source and joins with the fields and measures of the sales dashboard, as its readers name them."""
+    return replace(base, filters=(), fields=(
+        Field("order_month", lambda: month_start("order_ts"), display="Order Month", synonyms=("month",), text="month"),
+        Field("category", lambda: F.col("category"), ("product",), display="Product Category", synonyms=("category", "product type")),
+        Field("region", lambda: F.col("region"), ("customer",), display="Customer Region", synonyms=("region", "territory")),
+    ), measures=(
+        Measure("total_revenue", agg=lambda: F.sum("net"), display="Total Revenue", synonyms=("sales", "revenue"), text="currency2"),
+        Measure("total_cost", agg=lambda: F.sum(_line_cost()), needs=("product",), display="Total Cost", synonyms=("cost",), text="currency2"),
+        Measure("order_count", agg=lambda: F.count_distinct("order_id"), display="Orders", synonyms=("order count",)),
+        Measure("avg_order_value", derive=lambda m: _exact_ratio(m["total_revenue"], m["order_count"]),
+                uses=("total_revenue", "order_count"), display="Avg Order Value", synonyms=("aov",), text="currency2"),
+        Measure("profit_margin", derive=lambda m: _exact_ratio(m["total_revenue"] - m["total_cost"], m["total_revenue"], 100),
+                uses=("total_revenue", "total_cost"), display="Profit Margin %", synonyms=("margin",), text="percent1"),
+        Measure("line_count", agg=lambda: F.count(F.lit(1)), display="Lines"),
+        Measure("discount_sum", agg=lambda: F.sum("discount")),
+        Measure("avg_discount", derive=lambda m: _exact_ratio(m["discount_sum"], m["line_count"]),
+                uses=("discount_sum", "line_count"), display="Avg Discount", synonyms=("discount",), text="percent1"),
+    ))
+
+
+def metric_formatted_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month and product type, asked for by the names that dashboard readers use and written as text."""
+    return dashboard_metrics(_metrics(spark, root)).query(
+        ["Order Month", "product type"], ["sales", "Orders", "Avg Order Value", "Profit Margin %", "Avg Discount"], text=True)
+
+
+def _text_sql(num: str, den: str, places: int, before: str = "", after: str = "", scale: int = 1) -> str:
+    """num / den * scale rounded half-up in whole numbers and written with thousands commas."""
+    n, d = (f"CAST(CAST({x} AS DECIMAL(24,6)) * 1000000 AS HUGEINT)" for x in (num, den))
+    units = f"((abs({n}) * {2 * scale * 10 ** places} + abs({d})) // (2 * nullif(abs({d}), 0)))"
+    return (f"CASE WHEN {n} < 0 AND {units} > 0 THEN '-' ELSE '' END || '{before}' || format('{{:,}}', CAST({units} // {10 ** places} AS BIGINT))"
+            f" || '.' || lpad(CAST({units} % {10 ** places} AS VARCHAR), {places}, '0') || '{after}'")
+
+
+METRIC_FORMATTED_FIELDS_SQL = "WITH " + SALES + """
+SELECT strftime(date_trunc('month', order_ts), '%b %Y') AS order_month, category,
+    """ + _text_sql("sum(net)", "1", 2, "$") + """ AS total_revenue, count(DISTINCT order_id) AS order_count,
+    """ + _text_sql("sum(net)", "count(DISTINCT order_id)", 2, "$") + """ AS avg_order_value,
+    """ + _text_sql("sum(net) - sum(cost)", "sum(net)", 1, "", "%", 100) + """ AS profit_margin,
+    """ + _text_sql("sum(CAST(coalesce(discount_pct, 0.0) AS DECIMAL(18,6)))", "count(*)", 1, "", "%") + """ AS avg_discount
+FROM sales GROUP BY date_trunc('month', order_ts), category"""
+
+
 def extended_metrics(base: Metrics) -> Metrics:
     """A local definition adding measures built from the shared ones."""
     return base.extend(measures=[

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import upkeep
+from tidewater.operators.relational import broadcast_if_small
+from tidewater.operators.snapshots import SnapshotTable, compact
 from tidewater.session import work_dir
 from tidewater.sources.tables import table_path
 
@@ -51,10 +53,25 @@ def skipping_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_table(spark: SparkSession, root: str, target_mb: int = 128) -> DataFrame:
-    """Compact the order-line table into a new folder; returns the rewritten table's rows."""
-    source, _ = _lines(spark, root)
-    target = f"{work_dir(spark, 'compacted')}/order_lines"
-    return upkeep.read_compacted(spark, upkeep.compact(spark, source, target, target_mb * upkeep.MB))
+    """Compact the order-line table: a new version of it in a folder of its own; returns that version's rows."""
+    table = SnapshotTable(spark, f"{work_dir(spark, 'compacted')}/order_lines")
+    table.add(_lines(spark, root)[1])
+    compact(table, target_mb * upkeep.MB)
+    return table.read()
+
+
+def compact_period(table: SnapshotTable, time: str, start: dt.datetime, end: dt.datetime, target_mb: int = 128) -> DataFrame:
+    """Compact only the files that hold rows with ``time`` in [start, end).
+
+    Returns the table's rows afterwards with ``was_rewritten``: whether the row's file is one
+    that the table did not have before.
+    """
+    before = table.files().select(F.col("file").alias("_file"))
+    compact(table, target_mb * upkeep.MB, (F.col(time) >= F.lit(start)) & (F.col(time) < F.lit(end)))
+    rows = table.read()
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_path"))
+    return (placed.join(broadcast_if_small(before), F.col("_path") == F.col("_file"), "left")
+            .select(*rows.columns, F.col("_file").isNull().alias("was_rewritten")))
 
 
 def cluster_table(spark: SparkSession, root: str, keys: tuple[str, ...] = ("order_ts", "customer_id")) -> DataFrame:
