@@ -34,6 +34,17 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others in one struct ``row``, so that no name of theirs can clash with one used inside."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None)).alias("row"))
+
+
+def unpacked(df: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """The reverse of ``packed``: the original columns in their order."""
+    return df.select(*[F.col(c) if c in used else F.col("row").getField(c).alias(c) for c in columns])
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once a row, also inside lambdas."""
     return F.transform(F.array(value), body)[0]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import SPACE, WORD, let, staged
+from tidewater.llm.common import SPACE, WORD, let, packed, staged, unpacked
 from tidewater.sources.tables import load
 
 SITES = 10           # distinct sites from which on a line is boilerplate
@@ -80,6 +80,11 @@ def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame
 
 
 def apply_line_dedup(docs: DataFrame, **settings) -> DataFrame:
-    """The documents without boilerplate; those left without a word after losing lines are dropped."""
-    cleaned = drop_boilerplate(docs, **settings)
-    return cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD)).select(*docs.columns)
+    """The documents without boilerplate; those left without a word after losing lines are dropped.
+
+    Null and empty texts, null ids and repeated rows stay as they are, an empty table stays
+    empty, and further columns may have any name.
+    """
+    used = "doc_id", "source", "text"
+    cleaned = drop_boilerplate(packed(docs, *used), **settings)
+    return unpacked(cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD)), docs.columns, *used)

@@ -75,10 +75,10 @@ class Appender:
         return self.open[0][3]
 
 
-def _append_block(table: pa.Table) -> pa.Table:
+def _append_block(table: pa.Table, most_height: int) -> pa.Table:
     table = table.sort_by("at")
     total = table["total"][0].as_py()
-    tree = Appender(len(table), min(BLOCK_BITS, (total - 1).bit_length()))
+    tree = Appender(len(table), min(most_height, (total - 1).bit_length()))
     for node in table["node"].to_pylist():
         tree.append(node.encode())
     root = tree.close().decode()
@@ -95,15 +95,19 @@ def _grow(nodes: DataFrame) -> list[DataFrame]:
     block, and ``sides`` and ``siblings`` of the path to it.
     """
     ship_package(nodes.sparkSession)
-    levels = []
+    levels, bits = [], BLOCK_BITS
+
+    def append(table: pa.Table) -> pa.Table:
+        return _append_block(table, bits)
+
     while True:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in nodes.dtypes) + ", root string, sides string, siblings binary"
-        block = F.shiftright("at", BLOCK_BITS)
-        levels.append(staged(nodes.groupBy("tree", block).applyInArrow(_append_block, schema), "manifest"))
-        if (levels[-1].agg(F.max("total")).first()[0] or 0) <= 1 << BLOCK_BITS:
+        block = F.shiftright("at", bits)
+        levels.append(staged(nodes.groupBy("tree", block).applyInArrow(append, schema), "manifest"))
+        if (levels[-1].agg(F.max("total")).first()[0] or 0) <= 1 << bits:
             return levels
         nodes = (levels[-1].groupBy("tree", block.alias("at"))
-                 .agg(F.shiftright(F.first("total") + (1 << BLOCK_BITS) - 1, BLOCK_BITS).alias("total"), F.first("root").alias("node")))
+                 .agg(F.shiftright(F.first("total") + (1 << bits) - 1, bits).alias("total"), F.first("root").alias("node")))
 
 
 def _lengthen(levels: list[DataFrame], above: DataFrame) -> DataFrame:

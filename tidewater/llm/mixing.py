@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import WORD, running_totals, staged
+from tidewater.llm.common import WORD, packed, running_totals, staged, unpacked
 from tidewater.sources.tables import load
 
 WEIGHTS = (3, 1, 2)      # by source in code-point order, repeating; null last
@@ -83,12 +83,13 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def apply_mix(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: each document once for each epoch that takes words of it.
 
-    Documents stay whole, so a source can exceed its budget by one document.
-    Columns are those of ``docs``. Rows that repeat a doc_id get the copies of the
-    row of that id with the most words taken.
+    Documents stay whole, so a source can exceed its budget by one document. Columns are
+    those of ``docs``, whatever their names. Rows that repeat a doc_id, null included, get the
+    copies of the row of that id with the most words taken. Documents without words go.
     """
-    mixed = (mix_sources(docs, **settings)
-             .groupBy("doc_id").agg(F.max(F.ceil(F.try_divide("taken", "size"))).cast("int").alias("_copies")))
-    return (docs.join(mixed.where("_copies > 0"), "doc_id")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-            .select(*docs.columns))
+    used = "doc_id", "source", "text"
+    rows = packed(docs, *used)
+    mixed = (mix_sources(rows, **settings)
+             .groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max(F.ceil(F.try_divide("taken", "size"))).cast("int").alias("copies")))
+    taken = rows.join(mixed.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    return unpacked(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs.columns, *used)

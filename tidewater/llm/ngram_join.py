@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import map_arrow, staged
+from tidewater.llm.common import map_arrow, packed, staged, unpacked
 from tidewater.llm.components import components
 from tidewater.llm.words import find_words, hash_words, runs, shingles, text_bytes
 from tidewater.sources.tables import load
@@ -280,6 +280,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near duplicates: of every group the one with the smallest doc_id stays."""
+    """The documents without near duplicates: of every group the one with the smallest doc_id stays.
+
+    Rows with a null doc_id are in no group and stay, as do texts without words. Rows that
+    repeat a doc_id are one document, which stays or goes as a whole.
+    """
     groups = similar_groups(docs, width, percent)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    kept = groups.where("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
+    rows = packed(docs, "doc_id")
+    return unpacked(rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi"), docs.columns, "doc_id")
