@@ -224,14 +224,14 @@ def _matrix(packed: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _build_shards(batches):
     for batch in batches:
-        for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("rows"), strict=True):
+        for size, shard, packed in zip(*(batch.column(c).to_pylist() for c in ("size", "shard")), batch.column("rows"), strict=True):
             ids, copies, vectors = _matrix(packed)
             order = np.random.default_rng(7).permutation(np.argsort(ids))
             ids, copies, vectors = ids[order], copies[order], vectors[order]
             length = np.linalg.norm(vectors, axis=1)
             unit = (vectors / length[:, None]).astype(np.float32)
             index = {"ids": ids, "copies": copies, "vectors": vectors, "length": length, "unit": unit, "layers": [table.astype(np.int32) for table in build(unit)]}
-            yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "index": pa.array([pickle.dumps(index)], pa.binary())})
+            yield pa.record_batch({"size": pa.array([size], pa.int32()), "shard": pa.array([shard], pa.int32()), "index": pa.array([pickle.dumps(index)], pa.binary())})
 
 
 def link_vectors(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -240,28 +240,27 @@ def link_vectors(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     ``rows`` has vec_id and embedding. Returns vec_id, n_links (other vectors at or above
     ``similarity``), component_id (smallest vec_id reachable over links) and kept
     (vec_id = component_id). Vectors that are null, all zero, or hold null or non-finite
-    values link with nothing, nor do those of another length than most. Rows that repeat
-    a vec_id are counted once.
+    values link with nothing. Vectors are compared with those of their own length. Rows
+    that repeat a vec_id are counted once.
     """
     rows = rows.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     good = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
     fit = staged(rows.where(good.isNotNull() & ~F.isnan(good) & (good > 0) & (good < float("inf")) & F.col("vec_id").isNotNull())
                  .dropDuplicates(["vec_id"]), "vectors")
-    sizes = fit.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    count = fit.count()
     ids = rows.select("vec_id").distinct()
     # Two hashes of 64 bits stand for a vector's values.
     same = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")]
-    if sizes is None:
+    if not count:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    fit = fit.where(F.size("embedding") == sizes["size"])
     unique = staged(fit.groupBy(*same).agg(F.min_by("embedding", "vec_id").alias("embedding"), F.min("vec_id").alias("vec_id"),
                                            F.count(F.lit(1)).alias("copies")), "unique-vectors")
-    shards = max(LEAST_SHARDS, math.ceil(sizes["count"] / SHARD_ROWS))
-    blocks = math.ceil(sizes["count"] / TASK_ROWS)
+    shards = max(LEAST_SHARDS, math.ceil(count / SHARD_ROWS))
+    blocks = math.ceil(count / TASK_ROWS)
     packed = lambda name, parts: (
-        unique.groupBy(F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(parts)).cast("int").alias(name))
+        unique.groupBy(F.size("embedding").alias("size"), F.pmod(F.xxhash64("vec_id", F.lit(name)), F.lit(parts)).cast("int").alias(name))
         .agg(F.collect_list(F.struct("vec_id", "copies", "embedding")).alias("rows")))
-    index = staged(map_arrow(packed("shard", shards), _build_shards, "shard int, index binary"), "vector-graphs")
+    index = staged(map_arrow(packed("shard", shards), _build_shards, "size int, shard int, index binary"), "vector-graphs")
 
     def look_up(batches):
         for batch in batches:
@@ -278,7 +277,7 @@ def link_vectors(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
                                            "links": np.concatenate([np.bincount(q[other], index["copies"][v[other]], len(own)).astype(np.int64), np.zeros(len(node), int)])})
 
     tasks = (packed("block", blocks).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-             .join(index, "shard").repartition(blocks * shards, "block", "shard"))
+             .join(index, ["size", "shard"]).repartition(blocks * shards, "block", "shard"))
     found = staged(map_arrow(tasks.select("index", "rows"), look_up, "a long, b long, links long"), "vector-links")
     counts = found.groupBy("a").agg(F.sum("links").alias("n_links"))
     groups = components(found.where("a != b").select("a", "b"))
@@ -286,7 +285,7 @@ def link_vectors(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         unique.drop("embedding").join(counts, F.col("vec_id") == F.col("a"), "left").join(groups, F.col("vec_id") == F.col("node"), "left")
         .select("h1", "h2", "copies", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "vec_id").alias("component")), "vector-answers")
-    often = F.col("copies") > sizes["count"] / OFTEN
+    often = F.col("copies") > count / OFTEN
     hashed = fit.select("vec_id", *same)
     near = hashed.join(F.broadcast(answers.where(often)), ["h1", "h2"])
     far = hashed.join(F.broadcast(answers.where(often).select("h1", "h2")), ["h1", "h2"], "left_anti").join(answers.where(~often), ["h1", "h2"])
