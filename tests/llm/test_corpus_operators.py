@@ -246,6 +246,20 @@ def test_field_agrees_with_a_pass_word_by_word():
             back /= back.sum()
 
 
+def test_expected_moves_match_all_label_sequences():
+    rng = np.random.default_rng(2)
+    scores, moves = rng.normal(size=(5, 3)), rng.normal(size=(3, 3))
+    want, whole = np.zeros((3, 3)), 0.0
+    for labels in itertools.product(range(3), repeat=5):
+        steps = list(itertools.pairwise(labels))
+        weight = math.exp(sum(scores[t, k] for t, k in enumerate(labels)) + sum(moves[s] for s in steps)) * np.exp(moves[:, labels[0]]).sum()
+        whole += weight
+        for s in steps:
+            want[s] += weight
+    found, so_far = crf._passes(scores, moves, np.array([0, 5]))
+    assert crf.transition_counts(found, so_far, moves, np.arange(1, 5)) == pytest.approx(want / whole)
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages: the same build of words from different syllables.
     build = {"aa": ("ka", "lo", "mi"), "bb": ("shu", "tre", "pon"), "cc": ("éx", "ñi", "guo")}
@@ -263,8 +277,11 @@ def test_language_of_held_out_texts(spark):
 def test_rare_languages_are_learned(spark):
     rows = [(i, f"text {i}", "rare" if i in (700, 1400) else "common", None, 0, "", 0) for i in range(2000)]
     frame = spark.createDataFrame(rows, SCHEMA)
-    texts, langs = language.training_sample(frame.union(frame), sharding.F.lit(True), 50)
-    assert collections.Counter(langs) == {"common": 50, "rare": 2} and len(set(texts)) == 52
+    sample = language.training_sample(frame.union(frame), sharding.F.lit(True), 50).collect()
+    assert collections.Counter(r.lang for r in sample) == {"common": 50, "rare": 2} and len({r.text for r in sample}) == len(sample) == 52
+    # A language's texts end with the one that reaches its share of the bytes.
+    sample = language.training_sample(frame, sharding.F.lit(True), 50, 200).collect()
+    assert {r.lang for r in sample} == {"common", "rare"} and 100 <= sum(len(r.text) for r in sample if r.lang == "common") < 110
 
 
 def test_personal_data_patterns():

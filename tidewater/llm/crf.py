@@ -9,6 +9,8 @@ sequences cost no more per word than short ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 BLOCK = 64
@@ -39,11 +41,16 @@ def _normal(x: np.ndarray) -> np.ndarray:
 
 def posteriors(scores: np.ndarray, transitions: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Probability of every label at every word, by forward-backward."""
+    return _passes(scores, transitions, before)[0]
+
+
+def _passes(scores: np.ndarray, transitions: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of every label at every word, given the whole sequence and given the words up to it."""
     labels = scores.shape[1]
-    out = np.zeros_like(scores)
+    out, so_far = np.zeros_like(scores), np.zeros_like(scores)
     blocks = Blocks(before)
     if not blocks.number:
-        return out
+        return out, so_far
     emit = np.exp(scores - scores.max(1, keepdims=True))[blocks.at]
     step = np.exp(transitions).astype(scores.dtype)
     real = blocks.real
@@ -65,9 +72,10 @@ def posteriors(scores: np.ndarray, transitions: np.ndarray, before: np.ndarray)
         ahead[t] = forward
     for t in reversed(range(BLOCK)):
         rows = real[:, t]
+        so_far[blocks.at[rows, t]] = ahead[t][rows]
         out[blocks.at[rows, t]] = _normal(ahead[t][rows] * backward[rows])
         backward = np.where(rows[:, None], _normal((backward * emit[:, t]) @ step.T), backward)
-    return out
+    return out, so_far
 
 
 def viterbi(scores: np.ndarray, transitions: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -103,38 +111,43 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, before: np.ndarray) ->
     return out
 
 
-def train(features: list[np.ndarray], sizes: list[int], gold: np.ndarray, before: np.ndarray, labels: int,
+def transition_counts(found: np.ndarray, so_far: np.ndarray, transitions: np.ndarray, inner: np.ndarray) -> np.ndarray:
+    """Expected number of moves between each two labels, at the words ``inner`` that have a word before them."""
+    step = np.exp(transitions)
+    earlier = so_far[inner - 1]
+    return step * (earlier.T @ (found[inner] / np.maximum(earlier @ step, 1e-30)))
+
+
+def train(batches: Iterable[tuple[list, np.ndarray, np.ndarray]], sizes: list[int], labels: int,
           rounds: int = 12, rate: float = 0.3, decay: float = 1e-6) -> tuple[list[np.ndarray], np.ndarray]:
-    """Weights of a field by gradient steps scaled per weight.
+    """Weights of a field by gradient steps scaled per weight, one step for each batch and round.
 
-    Each entry of ``features`` is either one feature number for each word, or a pair
-    (feature numbers, word of each) where words have several. Returns a weight table
-    for each entry and the transition scores.
+    A batch is (features, labels of the words, words before each sequence). Each entry of
+    its features is either one feature number for each word, or a pair (feature numbers,
+    word of each) where words have several. Returns a weight table for each entry and the
+    transition scores. ``batches`` is gone through once a round; it may make them as it goes.
     """
     weights = [np.zeros((n, labels), np.float32) for n in sizes]
     squares = [np.full((n, labels), 1e-3, np.float32) for n in sizes]
     moves, move_squares = np.zeros((labels, labels), np.float32), np.full((labels, labels), 1e-3, np.float32)
-    target = np.zeros((len(gold), labels), np.float32)
-    target[np.arange(len(gold)), gold] = 1
-    inner = np.ones(len(gold), bool)
-    inner[before[:-1][np.diff(before) > 0]] = False
-    inner = np.flatnonzero(inner)
-    seen = np.bincount(gold[inner - 1] * labels + gold[inner], minlength=labels * labels).reshape(labels, labels)
-    pairs = [f if isinstance(f, tuple) else (f, np.arange(len(gold))) for f in features]
     for _ in range(rounds):
-        scores = sum_scores(pairs, weights, len(gold))
-        found = posteriors(scores, moves, before)
-        wrong = target - found
-        for (ids, of), w, s in zip(pairs, weights, squares, strict=True):
-            slope = np.stack([np.bincount(ids, wrong[of, k], len(w)) for k in range(labels)], 1).astype(np.float32) - decay * w
-            s += slope ** 2
-            w += rate * slope / np.sqrt(s)
-        # Expected moves from neighbouring posteriors, exact when the labels of neighbours are certain.
-        earlier, step = found[inner - 1], np.exp(moves)
-        joint = step * (earlier.T @ (found[inner] / np.maximum(earlier @ step, 1e-9)))
-        slope = (seen - joint).astype(np.float32)
-        move_squares += slope ** 2
-        moves += rate * slope / np.sqrt(move_squares)
+        for features, gold, before in batches:
+            pairs = [f if isinstance(f, tuple) else (f, np.arange(len(gold))) for f in features]
+            inner = np.ones(len(gold), bool)
+            inner[before[:-1][np.diff(before) > 0]] = False
+            inner = np.flatnonzero(inner)
+            found, so_far = _passes(sum_scores(pairs, weights, len(gold)), moves, before)
+            wrong = -found
+            wrong[np.arange(len(gold)), gold] += 1
+            for (ids, of), w, s in zip(pairs, weights, squares, strict=True):
+                for k in range(labels):
+                    slope = np.bincount(ids, wrong[of, k], len(w)).astype(np.float32) - decay * w[:, k]
+                    s[:, k] += slope ** 2
+                    w[:, k] += rate * slope / np.sqrt(s[:, k])
+            seen = np.bincount(gold[inner - 1] * labels + gold[inner], minlength=labels * labels).reshape(labels, labels)
+            slope = (seen - transition_counts(found, so_far, moves, inner)).astype(np.float32)
+            move_squares += slope ** 2
+            moves += rate * slope / np.sqrt(move_squares)
     return weights, moves
 
 

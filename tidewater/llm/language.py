@@ -9,8 +9,11 @@ word probability.
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,9 +23,12 @@ from tidewater.llm.words import find_words, hash_words, runs, text_bytes
 from tidewater.sources.tables import load
 
 UNKNOWN = "und"
-SAMPLE = 800                 # labelled documents of each language that the model is fitted on, whole texts, in hash order
+SAMPLE = 800                 # most labelled documents of each language that the model is fitted on, whole texts, in hash order
+SAMPLE_BYTES = 16 << 20      # about the most text in that sample, shared evenly by the languages
+BATCH_BYTES = 1 << 19        # text in one training step
 LINES_TOGETHER = 4           # lines of different documents in one training sequence
 TABLE_BITS = 17              # size of each hashed weight table
+ROUNDS = 4                   # times that the sample is gone through
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[65:91] += 32
 _FOLD[[9, 10, 11, 12, 13]] = 32
@@ -39,32 +45,36 @@ def _features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[n
     return grams3, grams4, (hash_words(data, starts, ends) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
+class _Batches:
+    """Training batches of labelled lines, worked out anew in every round, so that only one is held at a time."""
+
+    def __init__(self, lines: pa.RecordBatch, gold: np.ndarray):
+        self.lines, self.gold = lines, gold
+
+    def __iter__(self):
+        start = 0
+        for run in runs(self.lines, most=BATCH_BYTES):
+            data, offsets = text_bytes(run.column("text"))
+            starts, ends, before = find_words(data, offsets)
+            grams3, grams4, lexicon = _features(data, starts, ends)
+            inside = np.zeros(len(data) + 1, np.int8)
+            np.add.at(inside, starts, 1)
+            np.add.at(inside, ends, -1)
+            held = np.flatnonzero(np.cumsum(inside, dtype=np.int8)[:-1] > 0)
+            of = (np.searchsorted(starts, held, "right") - 1).astype(np.int32)
+            spliced = np.append(before[:-1:LINES_TOGETHER], before[-1])
+            yield [(grams3[held], of), (grams4[held], of), lexicon], np.repeat(self.gold[start:start + run.num_rows], np.diff(before)), spliced
+            start += run.num_rows
+
+
 def fit(texts: list[str], langs: list[str]) -> dict:
     """A model from labelled texts; any text may be empty, any label may be rare."""
     names = sorted(set(langs))
     lines = [(line, names.index(lang)) for text, lang in zip(texts, langs, strict=True) for line in text.split("\n") if line.strip()]
-    order = np.random.default_rng(3).permutation(len(lines))
-    three, four, whole, of, counts, words = [], [], [], [], [], 0
-    for run in runs(pa.record_batch({"text": pa.array([lines[i][0] for i in order], pa.string())})):
-        data, offsets = text_bytes(run.column("text"))
-        starts, ends, before = find_words(data, offsets)
-        grams3, grams4, lexicon = _features(data, starts, ends)
-        inside = np.zeros(len(data) + 1, np.int8)
-        np.add.at(inside, starts, 1)
-        np.add.at(inside, ends, -1)
-        held = np.flatnonzero(np.cumsum(inside)[:-1] > 0)
-        of.append((np.searchsorted(starts, held, "right") - 1 + words).astype(np.int32))
-        three.append(grams3[held])
-        four.append(grams4[held])
-        whole.append(lexicon)
-        counts.append(np.diff(before))
-        words += len(starts)
-    three, four, whole, of, counts = map(np.concatenate, (three, four, whole, of, counts))
-    gold = np.repeat(np.array([lines[i][1] for i in order], np.int64), counts)
-    before = np.concatenate([[0], np.cumsum(counts)])
-    spliced = np.append(before[:-1:LINES_TOGETHER], before[-1])
-    size = 1 << TABLE_BITS
-    weights, moves = crf.train([(three, of), (four, of), whole], [size] * 3, gold, spliced, len(names))
+    np.random.default_rng(3).shuffle(lines)
+    batches = _Batches(pa.record_batch({"text": pa.array([line for line, _ in lines], pa.string())}), np.array([lang for _, lang in lines], np.int64))
+    del lines
+    weights, moves = crf.train(batches, [1 << TABLE_BITS] * 3, len(names), rounds=ROUNDS)
     return {"names": names, "weights": weights, "moves": moves}
 
 
@@ -82,15 +92,41 @@ def label_words(model: dict, col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return crf.posteriors(scores, model["moves"], before), before
 
 
-def training_sample(docs: DataFrame, usable: Column, most: int = SAMPLE) -> tuple[list[str], list[str]]:
-    """At most ``most`` labelled texts of each language, chosen by hash of the document. Repeated rows count once."""
+def training_sample(docs: DataFrame, usable: Column, most: int = SAMPLE, most_bytes: int = SAMPLE_BYTES) -> DataFrame:
+    """At most ``most`` labelled texts of each language, chosen by hash of the document. Repeated rows count once.
+
+    Returns lang, text and the hashes that order them.
+
+    A language's texts end with the one that reaches its share of ``most_bytes``; texts longer
+    than that share come last, so they are used only where a language has no others.
+    """
     order = ["lang", "_at", "_text"]
     rows = (docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.col("lang") != UNKNOWN))
             .select("lang", F.xxhash64("doc_id").alias("_at"), F.xxhash64("text").alias("_text"), "text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("_at", "_text"))
-    chosen = rows.select(order).distinct().withColumn("_place", place).where(F.col("_place") <= most).drop("_place")
-    found = rows.join(F.broadcast(chosen), order).groupBy(order).agg(F.first("text").alias("text")).orderBy("_at", "_text", "lang").collect()
-    return [r.text for r in found], [r.lang for r in found]
+    share = most_bytes // max(1, rows.agg(F.count_distinct("lang")).first()[0])
+    size = F.octet_length("text")
+    in_turn = Window.partitionBy("lang").orderBy("_long", "_at", "_text")
+    chosen = (rows.select(*order, size.alias("_size"), (size > share).alias("_long")).distinct()
+              .withColumn("_place", F.row_number().over(in_turn)).where(F.col("_place") <= most)
+              .withColumn("_before", F.sum("_size").over(in_turn) - F.col("_size")).where(F.col("_before") < share))
+    return rows.join(F.broadcast(chosen.select(order)), order).groupBy(order).agg(F.first("text").alias("text"))
+
+
+def _predict(model: dict | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Language and score of every text."""
+    lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    if not model:
+        return lang, score
+    data, offsets = text_bytes(texts)
+    letters = np.concatenate([[0], np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122) & (data < 128))])
+    lettered = letters[offsets[1:]] > letters[offsets[:-1]]
+    for i in np.flatnonzero(~lettered):
+        lettered[i] = any(map(str.isalpha, texts[int(i)].as_py() or ""))
+    chances, before = label_words(model, texts)
+    sums = np.concatenate([np.zeros((1, chances.shape[1])), np.cumsum(chances, 0, dtype=np.float64)])
+    share = (sums[before[1:]] - sums[before[:-1]]) / np.maximum(np.diff(before), 1)[:, None]
+    best = np.array(model["names"], object)[share.argmax(1)]
+    return np.where(lettered, best, UNKNOWN), np.where(lettered, np.clip(share.max(1), 0, 1), 0.0)
 
 
 def identify_languages(docs: DataFrame, model: dict | None) -> DataFrame:
@@ -102,23 +138,9 @@ def identify_languages(docs: DataFrame, model: dict | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
-        model = shared.value
         for batch in batches:
             for run in runs(batch):
-                texts = run.column("text")
-                lang, score = np.full(run.num_rows, UNKNOWN, object), np.zeros(run.num_rows)
-                if model:
-                    data, offsets = text_bytes(texts)
-                    letters = np.concatenate([[0], np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122) & (data < 128))])
-                    lettered = letters[offsets[1:]] > letters[offsets[:-1]]
-                    for i in np.flatnonzero(~lettered):
-                        lettered[i] = any(map(str.isalpha, texts[int(i)].as_py() or ""))
-                    chances, before = label_words(model, texts)
-                    sums = np.concatenate([np.zeros((1, chances.shape[1])), np.cumsum(chances, 0, dtype=np.float64)])
-                    share = (sums[before[1:]] - sums[before[:-1]]) / np.maximum(np.diff(before), 1)[:, None]
-                    best = share.argmax(1)
-                    lang = np.where(lettered, np.array(model["names"], object)[best], UNKNOWN)
-                    score = np.where(lettered, np.clip(share.max(1), 0, 1), 0.0)
+                lang, score = _predict(shared.value, run.column("text"))
                 yield pa.record_batch({"doc_id": run.column("doc_id"), "lang_pred": pa.array(lang, pa.string()), "score": score})
     return map_arrow(docs.select("doc_id", "text"), predict, "doc_id long, lang_pred string, score double")
 
@@ -129,8 +151,20 @@ def held_out() -> Column:
 
 
 def fit_on(docs: DataFrame) -> dict | None:
-    texts, langs = training_sample(docs, ~held_out())
-    return fit(texts, langs) if any(t.strip() for t in texts) else None
+    """A model from a bounded sample of the labelled documents that are not held out, or none where there is no such text.
+
+    One task gathers the sample and fits the model, so that only the model comes to the driver.
+    """
+    def fit_all(batches):
+        batches = list(batches)
+        if batches:
+            sample = pa.Table.from_batches(batches).sort_by([(c, "ascending") for c in ("_at", "_text", "lang")])
+            texts, langs = sample["text"].to_pylist(), sample["lang"].to_pylist()
+            if any(t.strip() for t in texts):
+                yield pa.record_batch({"model": pa.array([pickle.dumps(fit(texts, langs))], pa.binary())})
+
+    found = map_arrow(training_sample(docs, ~held_out()).repartition(1), fit_all, "model binary").first()
+    return pickle.loads(found.model) if found else None
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,8 +174,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose text is in a language; texts without letters go. ``lang`` gets the prediction where it is null."""
-    found = identify_languages(docs, fit_on(docs)).where(F.col("lang_pred") != UNKNOWN)
-    found = found.groupBy("doc_id").agg(F.max_by("lang_pred", "score").alias("_lang"))
-    return docs.join(found, "doc_id").select(
-        *[F.coalesce("lang", "_lang").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
+    """The documents whose text is in a language; null texts and those without letters go.
+
+    ``lang`` gets the prediction where it is null. Rows are judged where they are, so null and
+    repeated ids and columns of any name make no difference. Without any labelled text there
+    is no language to find, and no document stays.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(fit_on(docs))
+
+    def keep(batches):
+        for batch in batches:
+            for run in runs(batch):
+                lang, _ = _predict(shared.value, run.column("text"))
+                at = run.schema.get_field_index("lang")
+                filled = pc.coalesce(run.column("lang"), pa.array(lang, pa.string()).cast(run.schema.field("lang").type))
+                yield run.set_column(at, run.schema.field("lang"), filled).filter(pa.array(lang != UNKNOWN))
+    return map_arrow(docs, keep, docs.schema)
