@@ -85,5 +85,6 @@ def ranked(df: DataFrame, group: str, order: list[str]) -> DataFrame:
     before = F.coalesce(F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     placed = (placed.withColumn("_part", part).join(parts.select("_part", before.alias("_before")), "_part")
               .withColumn("at", F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
-    firsts = placed.groupBy(group).agg(F.min("at").alias("_first"), F.count(F.lit(1)).alias("total"))
+    # Stored, so that it is known to be small where there are few groups, and no group is gathered for the join.
+    firsts = staged(placed.groupBy(group).agg(F.min("at").alias("_first"), F.count(F.lit(1)).alias("total")), "group-starts")
     return placed.join(firsts, group).select(*df.columns, (F.col("at") - F.col("_first")).alias("at"), "total")

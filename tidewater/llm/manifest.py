@@ -103,7 +103,7 @@ def _grow(nodes: DataFrame) -> list[DataFrame]:
     while True:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in nodes.dtypes) + ", root string, sides string, siblings binary"
         block = F.shiftright("at", bits)
-        levels.append(staged(nodes.groupBy("tree", block).applyInArrow(append, schema), "manifest"))
+        levels.append(staged(nodes.repartition("tree", block).groupBy("tree", block).applyInArrow(append, schema), "manifest"))
         if (levels[-1].agg(F.max("total")).first()[0] or 0) <= 1 << bits:
             return levels
         nodes = (levels[-1].groupBy("tree", block.alias("at"))
