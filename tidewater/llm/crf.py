@@ -119,13 +119,14 @@ def transition_counts(found: np.ndarray, so_far: np.ndarray, transitions: np.nda
 
 
 def train(batches: Iterable[tuple[list, np.ndarray, np.ndarray]], sizes: list[int], labels: int,
-          rounds: int = 12, rate: float = 0.3, decay: float = 1e-6) -> tuple[list[np.ndarray], np.ndarray]:
+          rounds: int = 12, rate: float = 0.3, decay: float = 1e-6, move_decay: float = 0.0) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of a field by gradient steps scaled per weight, one step for each batch and round.
 
     A batch is (features, labels of the words, words before each sequence). Each entry of
     its features is either one feature number for each word, or a pair (feature numbers,
     word of each) where words have several. Returns a weight table for each entry and the
     transition scores. ``batches`` is gone through once a round; it may make them as it goes.
+    ``decay`` and ``move_decay`` pull weights and transitions towards zero.
     """
     weights = [np.zeros((n, labels), np.float32) for n in sizes]
     squares = [np.full((n, labels), 1e-3, np.float32) for n in sizes]
@@ -145,7 +146,7 @@ def train(batches: Iterable[tuple[list, np.ndarray, np.ndarray]], sizes: list[in
                     s[:, k] += slope ** 2
                     w[:, k] += rate * slope / np.sqrt(s[:, k])
             seen = np.bincount(gold[inner - 1] * labels + gold[inner], minlength=labels * labels).reshape(labels, labels)
-            slope = (seen - transition_counts(found, so_far, moves, inner)).astype(np.float32)
+            slope = (seen - transition_counts(found, so_far, moves, inner) - move_decay * moves).astype(np.float32)
             move_squares += slope ** 2
             moves += rate * slope / np.sqrt(move_squares)
     return weights, moves

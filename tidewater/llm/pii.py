@@ -140,7 +140,7 @@ def fit(labelled: str = LABELLED) -> dict:
     starts, ends, before = find_words(data, offsets)
     none = len(SHAPES)
     weights, moves = crf.train([(_features(word_shapes(data, starts, ends), before), np.array(tags), before)],
-                               [none, none * (none + 1), none * (none + 1)], len(KINDS) + 1, rounds=60)
+                               [none, none * (none + 1), none * (none + 1)], len(KINDS) + 1, rounds=60, move_decay=0.3)
     plain = [weights[0][:1], weights[1][[0, none * none]], weights[2][[0, none * none]]]
     lead = min((a + b + c)[0] - (a + b + c)[1:].max() for a in plain[0] for b in plain[1] for c in plain[2])
     if lead <= 2 * (moves.max() - moves.min()):
