@@ -327,7 +327,7 @@ def test_encoding_matches_the_tokenizer_library(docs, texts):
 def test_backoff_uses_pairs_of_all_words(spark, monkeypatch, held):
     """Scores equal a model that is built word by word and whose histories sum to one, whatever tasks hold in memory."""
     monkeypatch.setattr(katz, "LOOKED_UP", held)
-    monkeypatch.setattr(katz, "LOOKED_UP_PAIRS", held)
+    monkeypatch.setattr(katz, "BUCKET_WORDS", held)
     # Made-up texts: more than a thousand frequent words, then two rare ones that always follow each other.
     frequent = " ".join(f"w{i}" for i in range(1100))
     said = [frequent] * 4 + ["rare pair", "rare pair", "other rare", "pair other", "w1 w1 w1 w2", "rare pair", "pair rare new"]

@@ -1,20 +1,20 @@
 """Score texts with a Katz backoff model of word pairs.
 
-Counts of all training words and of all pairs of neighbouring words are stored as
-tables. Seen pairs get Good-Turing discounted probabilities, and the mass set free
-goes to the words not seen after the history, in proportion to their own
-probability, so that every history sums to exactly one.
-
-A text's score is the sum over its words as if no pair had been seen, plus a
-correction for every seen pair. Frequent words and pairs are looked up in tables of
-bounded size inside the tasks; only the others are joined with the stored ones, so
-no single word or pair can gather a large share of the rows.
+Seen pairs get Good-Turing discounted probabilities, and the mass set free goes to the
+words not seen after the history, in proportion to their own probability, so that every
+history sums to exactly one.
+
+Every pair of neighbouring words is sent once, with the text it stands in, to the bucket
+where it is counted and scored. A bucket holds all pairs of a rare history, or a share of
+those of frequent ones, whose sums are added up over all buckets. Entries travel packed:
+sorted, as differences, compressed. So the whole model takes a few bytes for each word.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +22,14 @@ from tidewater.llm.common import map_arrow, staged
 from tidewater.llm.words import find_words, hash_words, mix, runs, text_bytes
 from tidewater.sources.tables import load
 
-LOOKED_UP = 1 << 17      # most frequent words that tasks hold in memory, 32 bytes each
-LOOKED_UP_PAIRS = 1 << 18   # most frequent pairs that tasks hold in memory, 16 bytes each
-TURN = 18                # bits that the numbers of frequent words fit in
-START = (1 << TURN) - 1  # number of the history at the start of a text; frequent words have lower ones
+LOOKED_UP = 1 << 17      # most frequent words that tasks hold in memory
+START = 1 << 18          # number of the history at the start of a text; frequent words have lower ones
 DISCOUNTED = 5           # counts up to this are discounted
-END = np.uint64(1)       # stands for the end of a text, which counts as a word
+RUN_BYTES = 4 << 20      # texts whose pairs are packed together
+BUCKET_WORDS = 1 << 20   # words whose pairs meet in one bucket, on average
+RARE = np.uint64(1 << 63)     # marks the hash of a word that has no number
+END = np.uint64(0x5851F42D4C957F2D)   # stands for the end of a text, which counts as a word
+SUMS = ["times", *(f"with_{r}" for r in range(1, DISCOUNTED + 2)), "alone"]   # facts of a history that add up
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -48,31 +50,34 @@ def _kept(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return counts * np.where(counts <= DISCOUNTED, shares[np.minimum(counts, DISCOUNTED).astype(int)], 1.0)
 
 
-def _kept_column(times: Column, shares: np.ndarray) -> Column:
-    kept = F.when(times > DISCOUNTED, times.cast("double"))
-    for r in range(1, DISCOUNTED + 1):
-        kept = kept.when(times == r, F.lit(float(r * shares[r])))
-    return kept
-
-
 def _tokens(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, each text followed by its end, and the tokens before each text."""
     data, offsets = text_bytes(col)
     starts, ends, before = find_words(data, offsets)
-    hashes = hash_words(data, starts, ends)
-    return np.insert(hashes, before[1:], END), before + np.arange(len(before))
+    hashes = hash_words(data, starts, ends) | RARE
+    return np.insert(hashes, before[1:], END | RARE), before + np.arange(len(before))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(word, times) over all texts; word is a 64-bit hash. Null texts are an end only."""
+    """(word, seen, times): how often each word occurs in all texts and in those where ``train`` holds.
+
+    ``word`` is a 64-bit hash. Null texts are an end only.
+    """
     def count(batches):
         for batch in batches:
-            found = [np.unique(_tokens(run.column("text"))[0], return_counts=True) for run in runs(batch)]
-            if found:
-                words, which = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-                times = np.bincount(which, np.concatenate([f[1] for f in found])).astype(np.int64)
-                yield pa.record_batch({"word": words.view(np.int64), "times": times})
-    return map_arrow(docs.select("text"), count, "word long, times long").groupBy("word").agg(F.sum("times").alias("times"))
+            for run in runs(batch, most=RUN_BYTES):
+                tokens, before = _tokens(run.column("text"))
+                words, which, seen = np.unique(tokens, return_inverse=True, return_counts=True)
+                times = np.bincount(which, np.repeat(run.column("train").to_numpy(zero_copy_only=False), np.diff(before)))
+                yield pa.record_batch({"word": words.view(np.int64), "seen": seen, "times": times.astype(np.int64)})
+    return (map_arrow(docs.select("text", "train"), count, "word long, seen long, times long")
+            .groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("times").alias("times")))
+
+
+def _sizes(words: DataFrame, column: str) -> dict[int, int]:
+    """How many words have each value of a count, highest first."""
+    found = words.groupBy(column).count().toArrow()
+    return dict(sorted(zip(found[column].to_pylist(), found["count"].to_pylist(), strict=True), reverse=True))
 
 
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,159 +88,231 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return table[at] == values, at
 
 
-def _numbers(frequent: np.ndarray, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Whether each token is frequent, its number and that of its history: frequent words count from 1, others have their hash."""
-    held, at = _find(frequent, tokens)
-    words = np.where(held, (at + 1).astype(np.uint64), tokens)
+def _pairs(run: pa.RecordBatch, frequent: dict, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Word, history and bucket of every token, and the tokens before each text.
+
+    Frequent words are given by their number, others by their hash. Pairs of a rare
+    history share a bucket, those of a frequent one are dealt out.
+    """
+    tokens, before = _tokens(run.column("text"))
+    held, at = _find(frequent["hashes"], tokens)
+    words = tokens.copy()
+    words[held] = frequent["numbers"][at[held]]
     history = np.roll(words, 1)
     history[before[:-1]] = START
-    return held, words, history
+    bucket = mix(history ^ np.where(history < RARE, mix(words + np.uint64(1)), np.uint64(0))) % np.uint64(buckets)
+    return words, history, bucket.astype(np.uint32), before
 
 
-def _pair_keys(history: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return (history << np.uint64(TURN) | history >> np.uint64(64 - TURN)) ^ words
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Places where a run of rows equal in all columns starts."""
+    changed = np.ones(len(columns[0]), bool)
+    changed[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(changed)
 
 
-def _often(column: str) -> Column:
-    return F.col(column).between(1, START)
+def _pack(*columns: np.ndarray) -> bytes:
+    """Compress whole numbers byte by byte, so that their many zero bytes take no room."""
+    planes = [np.ascontiguousarray(c, np.uint64).view(np.uint8).reshape(-1, 8).T for c in columns]
+    return pa.compress(np.concatenate(planes).tobytes(), codec="zstd", asbytes=True)
 
 
-def _look_up(rows: DataFrame, column: str, few: DataFrame, many: DataFrame) -> DataFrame:
-    """Join facts on a word number: those of frequent words (``few``) are sent to the rows, so that these stay where they are."""
-    return (rows.where(_often(column)).join(F.broadcast(few), column)
-            .unionByName(rows.where(~_often(column)).join(many, column)))
+def _unpack(data: bytes, n: int, columns: int) -> list[np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data, 8 * n * columns, codec="zstd"), np.uint8).reshape(columns, 8, n)
+    return [np.ascontiguousarray(c.T).view(np.uint64).ravel() for c in planes]
 
 
-def count_pairs(docs: DataFrame, frequent) -> DataFrame:
-    """(history, word, times) over all texts, by word number; ``frequent`` is the broadcast table of frequent words."""
-    def count(batches):
+def _packed_pairs(docs: DataFrame, frequent, buckets: int) -> DataFrame:
+    """One row for each run of texts and bucket with the packed pairs, and one with the run's texts, in a bucket of its own below zero."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def pack(batches):
+        table, number = frequent.value, TaskContext.get().partitionId() << 32
         for batch in batches:
-            for run in runs(batch):
-                tokens, before = _tokens(run.column("text"))
-                _, words, history = _numbers(frequent.value, tokens, before)
-                _, first, times = np.unique(_pair_keys(history, words), return_index=True, return_counts=True)
-                yield pa.record_batch({"history": history[first].view(np.int64), "word": words[first].view(np.int64), "times": times})
-    return (map_arrow(docs.select("text"), count, "history long, word long, times long")
-            .groupBy("history", "word").agg(F.sum("times").alias("times")))
-
-
-def _most_frequent(rows: DataFrame, most: int) -> tuple[dict[int, int], int]:
-    """How many rows have each value of times, and the value above which there are at most ``most`` rows."""
-    found = rows.groupBy("times").count().toArrow()
-    sizes = dict(sorted(zip(found["times"].to_pylist(), found["count"].to_pylist(), strict=True), reverse=True))
-    held = 0
-    for times, n in sizes.items():
-        held += n
-        if held > most:
-            return sizes, times
-    return sizes, 0
+            for run in runs(batch, most=RUN_BYTES):
+                words, history, bucket, before = _pairs(run, table, buckets)
+                texts = np.repeat(np.arange(run.num_rows, dtype=np.uint64), np.diff(before))
+                order = np.lexsort((history, words, bucket))
+                words, history, bucket, texts = words[order], history[order], bucket[order], texts[order]
+                first = _starts(words, history, texts)
+                times = np.diff(np.append(first, len(words)))
+                trained = run.column("train").to_numpy(zero_copy_only=False).astype(np.uint64)
+                words, history, bucket, texts = words[first], history[first], bucket[first], texts[first]
+                cuts = np.append(_starts(bucket), len(bucket))
+                parts = [_pack(np.diff(words[a:b], prepend=np.uint64(0)), history[a:b], texts[a:b] * np.uint64(2) + trained[texts[a:b].astype(int)], times[a:b])
+                         for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+                yield pa.record_batch({
+                    "bucket": bucket[cuts[:-1]].astype(np.int64), "run": np.full(len(parts), number), "n": np.diff(cuts), "data": pa.array(parts, pa.binary()),
+                    "ids": pa.nulls(len(parts), pa.list_(run.column("doc_id").type)), "sizes": pa.nulls(len(parts), pa.list_(pa.int64()))})
+                whole = pa.array([0, run.num_rows], pa.int32())
+                yield pa.record_batch({
+                    "bucket": [-1 - number], "run": pa.nulls(1, pa.int64()), "n": pa.nulls(1, pa.int64()), "data": pa.nulls(1, pa.binary()),
+                    "ids": pa.ListArray.from_arrays(whole, run.column("doc_id")), "sizes": pa.ListArray.from_arrays(whole, pa.array(np.diff(before)))})
+                number += 1
+    return map_arrow(docs, pack, f"bucket long, run long, n long, data binary, ids array<{id_type}>, sizes array<long>")
 
 
-def _per_text(values: np.ndarray, before: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, before[:-1]) if len(before) > 1 else np.zeros(0)
+def _asked_words(docs: DataFrame, frequent, buckets: int) -> DataFrame:
+    """(bucket, word) of the rare words that occur in the pairs of each bucket."""
+    def ask(batches):
+        for batch in batches:
+            for run in runs(batch, most=RUN_BYTES):
+                words, _, bucket, _ = _pairs(run, frequent.value, buckets)
+                rare = words >= RARE
+                words, bucket = words[rare], bucket[rare]
+                order = np.lexsort((bucket, words))
+                first = order[_starts(words[order], bucket[order])] if len(order) else order
+                yield pa.record_batch({"bucket": bucket[first].astype(np.int64), "word": words[first].view(np.int64)})
+    return map_arrow(docs.select("text"), ask, "bucket long, word long")
+
+
+class _Bucket:
+    """The pairs of one bucket with their counts, and the entries (pair, run, text, times) that they come from."""
+
+    def __init__(self, parts: list[dict], rare: list[dict], model: dict):
+        sizes = [p["n"] for p in parts]
+        columns = [_unpack(p["data"], p["n"], 4) for p in parts]
+        words, history, texts, times = (np.concatenate([c[i] if i else np.cumsum(c[0], dtype=np.uint64) for c in columns]) for i in range(4))
+        order = np.lexsort((history, words))
+        words, history, texts, self.times = words[order], history[order], texts[order], times[order].astype(np.int64)
+        first = _starts(words, history)
+        self.pair = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
+        self.run, self.text = np.repeat(np.arange(len(parts)), sizes)[order], texts >> np.uint64(1)
+        self.counts = np.bincount(self.pair, self.times * (texts & np.uint64(1)).astype(np.int64))
+        self.words, self.history = words[first], history[first]
+        held = self.words < RARE
+        known = np.array([r["word"] for r in rare], np.int64).view(np.uint64)
+        order = np.argsort(known)
+        found, at = _find(known[order], self.words)
+        self.word_counts = np.zeros(len(first))
+        self.word_counts[held] = model["times"][self.words[held].astype(int)]
+        self.word_counts[found] = np.array([r["times"] for r in rare], float)[order][at[found]]
+        self.alone = np.where(self.word_counts > 0, _kept(self.word_counts, model["shares"]), model["unknown"]) / model["whole"]
+
+    def history_sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """Histories, and a row of SUMS for each."""
+        histories, which = np.unique(self.history, return_inverse=True)
+        seen = self.counts > 0
+        values = [self.counts, *(self.counts == r for r in range(1, DISCOUNTED + 2)), self.alone * seen]
+        return histories, np.stack([np.bincount(which, v, len(histories)) for v in values], 1)
+
+
+def _backoff(sums: np.ndarray, shares: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 of what each history leaves to unseen words over their probability, and of what it gives to a kept count."""
+    times, few, alone = sums[:, 0], sums[:, 1:DISCOUNTED + 1], sums[:, -1]
+    r = np.arange(1, DISCOUNTED + 1)
+    seen = times > 0
+    kept = np.where(seen, times - few @ (r * (1 - shares[1:])), 1)
+    times = np.maximum(times, 1)
+    left = np.where(seen, np.maximum(1 - kept / times, 1 / (times + 1)), 0.5)
+    return np.where(seen, np.log10(left / np.maximum(1 - alone, least)), 0), np.log10((1 - left) / kept)
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Log10 probabilities of all texts under a model of the texts where ``training`` holds.
 
-    Returns doc_id, n_tokens (words and one end), n_known (tokens seen in training),
-    train_tokens, base_score (add-one word counts) and score (the backoff model). Words are
-    compared with A-Z lower-cased. Null texts count as empty. Rows equal in doc_id and text
-    give one row. Without training texts every score rests on the unknown word alone.
+    Returns one row for each row of ``docs``: doc_id, n_tokens (words and one end), n_known
+    (tokens seen in training), train_tokens, base_score (add-one word counts) and score (the
+    backoff model). Words are compared with A-Z lower-cased. Null texts count as empty; a null
+    ``training`` counts as false. Without training texts every score rests on the unknown word alone.
     """
-    docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text", training.alias("train"))
+    docs = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("train"))
     spark = docs.sparkSession
-    words = staged(count_words(docs.where("train")), "word-counts")
-    sizes, least = _most_frequent(words, LOOKED_UP)
+    words = staged(count_words(docs), "word-counts")
+    sizes, least, held = _sizes(words, "seen"), 0, 0
+    buckets = max(1, sum(seen * n for seen, n in sizes.items()) // BUCKET_WORDS)
+    for seen, n in sizes.items():
+        held += n
+        if held > LOOKED_UP:
+            least = seen
+            break
+    sizes = _sizes(words.where("times > 0"), "times")
     total, distinct = sum(r * n for r, n in sizes.items()), sum(sizes.values())
     shares = discounts(sizes)
     # The unknown word has the mass that discounting sets free, and never none.
     free = sum((1 - shares[r]) * r * sizes.get(r, 0) for r in range(1, DISCOUNTED + 1))
     unknown = max(free, 0.5)
-    whole = total - free + unknown
 
-    top = words.where(F.col("times") > least).toArrow()
-    hashes, times = top["word"].to_numpy().view(np.uint64), top["times"].to_numpy()
+    top = words.where(F.col("seen") > least).orderBy(F.desc("seen")).toArrow()
+    hashes = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    hashes, times = hashes[order], times[order]
-    frequent = spark.sparkContext.broadcast(hashes)
-    few = spark.createDataFrame(pa.table({"word": np.arange(1, len(hashes) + 1), "count": times}))
-    many = words.where(F.col("times") <= least).withColumnRenamed("times", "count")
-
-    pairs = staged(count_pairs(docs.where("train"), frequent), "pair-counts")
-    sizes, least_pair = _most_frequent(pairs, LOOKED_UP_PAIRS)
-    pair_shares = discounts(sizes)
-    pairs = _look_up(pairs, "word", few, many).select(
-        "history", "word", "times", _kept_column(F.col("times"), pair_shares).alias("kept"),
-        (_kept_column(F.col("count"), shares) / F.lit(float(whole))).alias("alone"))
-    left = F.greatest(1 - F.col("kept") / F.col("times"), 1 / (F.col("times") + 1))
-    # log10 of what a history leaves to unseen words over their probability, and of what it gives to a kept count.
-    histories = staged(
-        pairs.groupBy("history").agg(*[F.sum(c).alias(c) for c in ("times", "kept", "alone")])
-        .select("history", F.log10(left / F.greatest(1 - F.col("alone"), F.lit(float(unknown / whole)))).alias("back"),
-                F.log10((1 - left) / F.col("kept")).alias("own")), "histories")
-    seen = _look_up(pairs, "history", histories.where(_often("history")), histories.where(~_often("history")))
-    turned = F.shiftleft("history", TURN).bitwiseOR(F.shiftrightunsigned("history", 64 - TURN))
-    seen = staged(seen.select(
-        turned.bitwiseXOR(F.col("word")).alias("item"), "times",
-        (F.log10("kept") + F.col("own") - F.col("back") - F.log10("alone")).cast("float").alias("score")), "pairs")
-    top = seen.where(F.col("times") > least_pair).toArrow()
-    keys = top["item"].to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-
-    back = np.zeros(START + 1)
-    held_back = histories.where(_often("history")).select("history", "back").toArrow()
-    back[held_back["history"].to_numpy()] = held_back["back"].to_numpy()
-    lone = float(np.log10(unknown / whole))
-    shared = spark.sparkContext.broadcast({
-        "pairs": keys[order], "gains": top["score"].to_numpy()[order], "start": back[START],
-        # The last entry is that of words that are not frequent, until the stored ones are added.
-        "base": np.log10(np.append(times + 1, 1) / (total + distinct + 1)),
-        "score": np.append(np.log10(_kept(times, shares) / whole) + back[1:len(times) + 1], lone)})
+    frequent = spark.sparkContext.broadcast({"hashes": hashes[order], "numbers": order.astype(np.uint64)})
+    model = {"times": top["times"].to_numpy().astype(float), "shares": shares, "unknown": unknown, "whole": total - free + unknown}
+    counted = spark.sparkContext.broadcast(model)
+
+    asked = _asked_words(docs, frequent, buckets).join(words.where((F.col("seen") <= least) & (F.col("times") > 0)).select("word", "times"), "word")
+    pairs = _packed_pairs(docs, frequent, buckets).unionByName(asked, allowMissingColumns=True)
+    filled = lambda *columns: F.collect_list(F.when(F.col(columns[0]).isNotNull(), F.struct(*columns)))
+    pairs = staged(pairs.groupBy("bucket").agg(
+        filled("run", "n", "data").alias("parts"), filled("word", "times").alias("rare"),
+        F.first("ids", ignorenulls=True).alias("ids"), F.first("sizes", ignorenulls=True).alias("sizes")), "pairs")
+    in_buckets = pairs.where("bucket >= 0").select("parts", "rare")
+
+    def rows(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield batch.column("parts")[i].as_py(), batch.column("rare")[i].as_py()
+
+    def add_histories(batches):
+        # Frequent histories are summed over the task; of the rare ones only the counts of counts matter here.
+        sums = np.zeros((START + 2, len(SUMS)))
+        for parts, rare in rows(batches):
+            histories, found = _Bucket(parts, rare, counted.value).history_sums()
+            common = histories < RARE
+            sums[histories[common].astype(int)] += found[common]
+            sums[START + 1] += found[~common].sum(0)
+        some = np.flatnonzero(sums.any(1))
+        yield pa.record_batch({"history": some, **{name: sums[some, i] for i, name in enumerate(SUMS)}})
+
+    found = (map_arrow(in_buckets, add_histories, "history long, " + ", ".join(f"{c} double" for c in SUMS))
+             .groupBy("history").agg(*[F.sum(c).alias(c) for c in SUMS]).toArrow())
+    sums = np.zeros((START + 2, len(SUMS)))
+    sums[found["history"].to_numpy()] = np.stack([found[c].to_numpy() for c in SUMS], 1)
+    pair_shares = discounts({r: sums[:, r].sum() for r in range(1, DISCOUNTED + 2)})
+    rest = unknown / model["whole"]
+    back, own = _backoff(sums[:START + 1], pair_shares, rest)
+    backoff = spark.sparkContext.broadcast({"back": back, "own": own})
 
     def score(batches):
-        table = shared.value
+        for parts, rare in rows(batches):
+            b = _Bucket(parts, rare, counted.value)
+            histories, sums = b.history_sums()
+            back, own = _backoff(sums, pair_shares, rest)
+            common = histories < RARE
+            for values, name in ((back, "back"), (own, "own")):
+                values[common] = backoff.value[name][histories[common].astype(int)]
+            at = np.searchsorted(histories, b.history)
+            seen = b.counts > 0
+            gains = np.where(seen, np.log10(_kept(np.maximum(b.counts, 1), pair_shares)) + own[at], back[at] + np.log10(b.alone))
+            keys = b.run.astype(np.uint64) << np.uint64(32) | b.text
+            texts, which = np.unique(keys, return_inverse=True)
+            values = [np.bincount(which, b.times * v[b.pair]) for v in (b.word_counts > 0, np.log10(b.word_counts + 1), gains)]
+            cuts = np.append(np.searchsorted(texts, np.arange(len(parts), dtype=np.uint64) << np.uint64(32)), len(texts))
+            places = texts & np.uint64(0xFFFFFFFF)
+            yield pa.record_batch({
+                "run": [p["run"] for p in parts], "n": np.diff(cuts),
+                "data": pa.array([_pack(np.diff(places[i:j], prepend=np.uint64(0)), values[0][i:j],
+                                        *[v[i:j].astype(np.float32).view(np.uint32) for v in values[1:]])
+                                  for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
+
+    def add_up(batches):
         for batch in batches:
-            for run in runs(batch):
-                tokens, before = _tokens(run.column("text"))
-                held, words, history = _numbers(frequent.value, tokens, before)
-                at = np.where(held, words - np.uint64(1), np.uint64(len(frequent.value))).astype(np.int64)
-                common, place = _find(table["pairs"], _pair_keys(history, words))
-                gains = np.zeros(len(tokens))
-                gains[common] = table["gains"][place[common]]
+            for i in range(batch.num_rows):
+                sizes = batch.column("sizes")[i].values.to_numpy()
+                sums = np.zeros((3, len(sizes)))
+                for part in batch.column("parts")[i].as_py():
+                    places, known, *logs = _unpack(part["data"], part["n"], 4)
+                    sums[:, np.cumsum(places, dtype=np.uint64).astype(int)] += [known, *[v.astype(np.uint32).view(np.float32) for v in logs]]
                 yield pa.record_batch({
-                    "doc_id": run.column("doc_id"), "key": run.column("key"), "n_tokens": np.diff(before),
-                    "n_known": _per_text(held.astype(np.int64), before), "base_score": _per_text(table["base"][at], before),
-                    "score": _per_text(table["score"][at] + gains, before) + table["start"]})
-
-    def rare_items(batches):
-        for batch in batches:
-            for run in runs(batch):
-                tokens, before = _tokens(run.column("text"))
-                held, words, history = _numbers(frequent.value, tokens, before)
-                pairs = _pair_keys(history, words)
-                rare = np.flatnonzero(~_find(shared.value["pairs"], pairs)[0])
-                items = np.concatenate([tokens[~held], pairs[rare]])
-                of = np.searchsorted(before, np.concatenate([np.flatnonzero(~held), rare]), "right") - 1
-                _, first, times = np.unique(items ^ mix(of.astype(np.uint64) + np.uint64(1)), return_index=True, return_counts=True)
-                first = first[order := np.argsort(of[first], kind="stable")]
-                yield pa.record_batch({"key": run.column("key").take(pa.array(of[first])), "item": items[first].view(np.int64),
-                                       "n": times[order].astype(np.int32)})
-
-    texts = docs.select("doc_id", "key", "text")
-    found = (map_arrow(texts, score, "doc_id long, key long, n_tokens long, n_known long, base_score double, score double")
-             .groupBy("doc_id", "key").agg(F.count(F.lit(1)).alias("copies"), *[F.max(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")]))
-    stored = (many.join(histories.where(~_often("history")), F.col("word") == F.col("history"), "left")
-              .select(F.col("word").alias("item"), F.lit(1).alias("known"), F.log10(F.col("count") + 1).alias("base"),
-                      (F.log10(_kept_column(F.col("count"), shares) / F.lit(float(whole))) + F.coalesce("back", F.lit(0.0)) - F.lit(lone)).alias("gain"))
-              .union(seen.where(F.col("times") <= least_pair).select("item", F.lit(0), F.lit(0.0), F.col("score").cast("double"))))
-    rare = (map_arrow(texts.select("key", "text"), rare_items, "key long, item long, n int").join(stored, "item")
-            .groupBy(F.col("key").alias("_key")).agg(*[F.sum(F.col("n") * F.col(c)).alias(c) for c in ("known", "base", "gain")]))
-    more = lambda c: F.coalesce(F.col(c), F.lit(0)) / F.col("copies")
-    return (found.join(rare, F.col("key") == F.col("_key"), "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + more("known")).cast("long").alias("n_known"),
-                    F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more("base")).alias("base_score"),
-                    (F.col("score") + more("gain")).alias("score")))
+                    "doc_id": batch.column("ids")[i].values, "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "train_tokens": np.full(len(sizes), total),
+                    "base_score": sums[1] - sizes * np.log10(total + distinct + 1), "score": sums[2]})
+
+    texts = pairs.where("bucket < 0").select((-1 - F.col("bucket")).alias("run"), "ids", "sizes")
+    scored = map_arrow(in_buckets, score, "run long, n long, data binary").unionByName(texts, allowMissingColumns=True)
+    scored = scored.groupBy("run").agg(filled("n", "data").alias("parts"), F.first("ids", ignorenulls=True).alias("ids"),
+                                       F.first("sizes", ignorenulls=True).alias("sizes"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return map_arrow(scored, add_up, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def held_out() -> Column:
