@@ -26,7 +26,8 @@ LOOKED_UP = 1 << 17      # most frequent words that tasks hold in memory
 START = 1 << 18          # number of the history at the start of a text; frequent words have lower ones
 DISCOUNTED = 5           # counts up to this are discounted
 RUN_BYTES = 4 << 20      # texts whose pairs are packed together
-BUCKET_WORDS = 1 << 20   # words whose pairs meet in one bucket, on average
+PART_BYTES = 1 << 19     # texts whose words are found together
+BUCKET_WORDS = 1 << 19   # words whose pairs meet in one bucket, on average
 RARE = np.uint64(1 << 63)     # marks the hash of a word that has no number
 END = np.uint64(0x5851F42D4C957F2D)   # stands for the end of a text, which counts as a word
 SUMS = ["times", *(f"with_{r}" for r in range(1, DISCOUNTED + 2)), "alone"]   # facts of a history that add up
@@ -50,12 +51,18 @@ def _kept(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
     return counts * np.where(counts <= DISCOUNTED, shares[np.minimum(counts, DISCOUNTED).astype(int)], 1.0)
 
 
-def _tokens(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, each text followed by its end, and the tokens before each text."""
-    data, offsets = text_bytes(col)
-    starts, ends, before = find_words(data, offsets)
-    hashes = hash_words(data, starts, ends) | RARE
-    return np.insert(hashes, before[1:], END | RARE), before + np.arange(len(before))
+def _tokens(run: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, each text followed by its end, and the tokens before each text.
+
+    Bytes take far more memory than words, so they are handled in smaller parts.
+    """
+    tokens, counts = [], [np.zeros(1, np.int64)]
+    for part in runs(run, most=PART_BYTES):
+        data, offsets = text_bytes(part.column("text"))
+        starts, ends, before = find_words(data, offsets)
+        tokens.append(np.insert(hash_words(data, starts, ends) | RARE, before[1:], END | RARE))
+        counts.append(np.diff(before) + 1)
+    return np.concatenate(tokens), np.cumsum(np.concatenate(counts))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -66,7 +73,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             for run in runs(batch, most=RUN_BYTES):
-                tokens, before = _tokens(run.column("text"))
+                tokens, before = _tokens(run)
                 words, which, seen = np.unique(tokens, return_inverse=True, return_counts=True)
                 times = np.bincount(which, np.repeat(run.column("train").to_numpy(zero_copy_only=False), np.diff(before)))
                 yield pa.record_batch({"word": words.view(np.int64), "seen": seen, "times": times.astype(np.int64)})
@@ -94,7 +101,7 @@ def _pairs(run: pa.RecordBatch, frequent: dict, buckets: int) -> tuple[np.ndarra
     Frequent words are given by their number, others by their hash. Pairs of a rare
     history share a bucket, those of a frequent one are dealt out.
     """
-    tokens, before = _tokens(run.column("text"))
+    tokens, before = _tokens(run)
     held, at = _find(frequent["hashes"], tokens)
     words = tokens.copy()
     words[held] = frequent["numbers"][at[held]]
@@ -173,6 +180,7 @@ class _Bucket:
         sizes = [p["n"] for p in parts]
         columns = [_unpack(p["data"], p["n"], 4) for p in parts]
         words, history, texts, times = (np.concatenate([c[i] if i else np.cumsum(c[0], dtype=np.uint64) for c in columns]) for i in range(4))
+        del columns
         order = np.lexsort((history, words))
         words, history, texts, self.times = words[order], history[order], texts[order], times[order].astype(np.int64)
         first = _starts(words, history)
