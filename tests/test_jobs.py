@@ -382,3 +382,25 @@ def test_medallion_build_takes_up_new_files(spark):
     _land(spark, [line(2, order_id=2)], f"{base}/landing", "f2")
     gold = medallion.build_orders_medallion(spark, f"{base}/landing", customers, f"{base}/job")
     assert gold.agg(F.sum("order_count")).first()[0] == 2
+
+
+def test_a_fold_reads_only_files_that_landed_since(spark):
+    early, late, customers, products = _summary_inputs(spark)
+    base = _scratch()
+    landing, store = f"{base}/landed lines", f"{base}/summary"
+    fold = lambda: views.refresh_from_files(spark, landing, customers, products, store)
+    _land(spark, early, landing, "day=1")
+    first = views.unfolded_files(spark, landing, store)
+    assert len(first) == 1
+    fold()
+    _land(spark, late, landing, "day=2")
+    # This row lands last although it was ingested first.
+    _land(spark, [line(9, order_id=9, ingested_at=T0 - dt.timedelta(days=1))], landing, "day=3")
+    second = views.unfolded_files(spark, landing, store)
+    assert len(second) == 2 and not set(first) & set(second)
+    folded = fold()
+    full = views.summary_view(views.summary_sums(views.summary_lines(spark.read.parquet(landing), customers, products)))
+    cols = ["order_date", "region", "category", "line_count", "units", "revenue", "avg_line_revenue"]
+    assert _same(folded.select(*cols), full.select(*cols))
+    assert views.unfolded_files(spark, landing, store) == []
+    assert _same(fold().select(*cols), folded.select(*cols))
