@@ -31,6 +31,7 @@ BUCKET_WORDS = 1 << 19   # words whose pairs meet in one bucket, on average
 RARE = np.uint64(1 << 63)     # marks the hash of a word that has no number
 END = np.uint64(0x5851F42D4C957F2D)   # stands for the end of a text, which counts as a word
 SUMS = ["times", *(f"with_{r}" for r in range(1, DISCOUNTED + 2)), "alone"]   # facts of a history that add up
+TEXTS = ["ids", "sizes", "known", "base"]   # facts of the texts of a run
 
 
 def discounts(counts_of_counts: dict[int, int]) -> np.ndarray:
@@ -130,7 +131,10 @@ def _unpack(data: bytes, n: int, columns: int) -> list[np.ndarray]:
 
 
 def _packed_pairs(docs: DataFrame, frequent, buckets: int) -> DataFrame:
-    """One row for each run of texts and bucket with the packed pairs, and one with the run's texts, in a bucket of its own below zero."""
+    """One row for each run of texts and bucket with the packed pairs, and one with the run's texts, in a bucket of its own below zero.
+
+    The latter holds how many frequent words of each text are known, and the sum of their log10 counts plus one.
+    """
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def pack(batches):
@@ -138,6 +142,9 @@ def _packed_pairs(docs: DataFrame, frequent, buckets: int) -> DataFrame:
         for batch in batches:
             for run in runs(batch, most=RUN_BYTES):
                 words, history, bucket, before = _pairs(run, table, buckets)
+                times = np.zeros(len(words))
+                times[words < RARE] = table["times"][words[words < RARE].astype(int)]
+                known, base = np.add.reduceat((times > 0).astype(np.int64), before[:-1]), np.add.reduceat(np.log10(times + 1), before[:-1])
                 texts = np.repeat(np.arange(run.num_rows, dtype=np.uint64), np.diff(before))
                 order = np.lexsort((history, words, bucket))
                 words, history, bucket, texts = words[order], history[order], bucket[order], texts[order]
@@ -150,13 +157,15 @@ def _packed_pairs(docs: DataFrame, frequent, buckets: int) -> DataFrame:
                          for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
                 yield pa.record_batch({
                     "bucket": bucket[cuts[:-1]].astype(np.int64), "run": np.full(len(parts), number), "n": np.diff(cuts), "data": pa.array(parts, pa.binary()),
-                    "ids": pa.nulls(len(parts), pa.list_(run.column("doc_id").type)), "sizes": pa.nulls(len(parts), pa.list_(pa.int64()))})
+                    "ids": pa.nulls(len(parts), pa.list_(run.column("doc_id").type)), "sizes": pa.nulls(len(parts), pa.list_(pa.int64())),
+                    "known": pa.nulls(len(parts), pa.list_(pa.int64())), "base": pa.nulls(len(parts), pa.list_(pa.float64()))})
                 whole = pa.array([0, run.num_rows], pa.int32())
                 yield pa.record_batch({
                     "bucket": [-1 - number], "run": pa.nulls(1, pa.int64()), "n": pa.nulls(1, pa.int64()), "data": pa.nulls(1, pa.binary()),
-                    "ids": pa.ListArray.from_arrays(whole, run.column("doc_id")), "sizes": pa.ListArray.from_arrays(whole, pa.array(np.diff(before)))})
+                    "ids": pa.ListArray.from_arrays(whole, run.column("doc_id")), "sizes": pa.ListArray.from_arrays(whole, pa.array(np.diff(before))),
+                    "known": pa.ListArray.from_arrays(whole, pa.array(known)), "base": pa.ListArray.from_arrays(whole, pa.array(base))})
                 number += 1
-    return map_arrow(docs, pack, f"bucket long, run long, n long, data binary, ids array<{id_type}>, sizes array<long>")
+    return map_arrow(docs, pack, f"bucket long, run long, n long, data binary, ids array<{id_type}>, sizes array<long>, known array<long>, base array<double>")
 
 
 def _asked_words(docs: DataFrame, frequent, buckets: int) -> DataFrame:
@@ -244,16 +253,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     top = words.where(F.col("seen") > least).orderBy(F.desc("seen")).toArrow()
     hashes = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    frequent = spark.sparkContext.broadcast({"hashes": hashes[order], "numbers": order.astype(np.uint64)})
+    frequent = spark.sparkContext.broadcast({"hashes": hashes[order], "numbers": order.astype(np.uint64), "times": top["times"].to_numpy().astype(float)})
     model = {"times": top["times"].to_numpy().astype(float), "shares": shares, "unknown": unknown, "whole": total - free + unknown}
     counted = spark.sparkContext.broadcast(model)
 
     asked = _asked_words(docs, frequent, buckets).join(words.where((F.col("seen") <= least) & (F.col("times") > 0)).select("word", "times"), "word")
     pairs = _packed_pairs(docs, frequent, buckets).unionByName(asked, allowMissingColumns=True)
     filled = lambda *columns: F.collect_list(F.when(F.col(columns[0]).isNotNull(), F.struct(*columns)))
+    of_texts = [F.first(c, ignorenulls=True).alias(c) for c in TEXTS]
     pairs = staged(pairs.groupBy("bucket").agg(
-        filled("run", "n", "data").alias("parts"), filled("word", "times").alias("rare"),
-        F.first("ids", ignorenulls=True).alias("ids"), F.first("sizes", ignorenulls=True).alias("sizes")), "pairs")
+        filled("run", "n", "data").alias("parts"), filled("word", "times").alias("rare"), *of_texts), "pairs")
     in_buckets = pairs.where("bucket >= 0").select("parts", "rare")
 
     def rows(batches):
@@ -292,9 +301,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             at = np.searchsorted(histories, b.history)
             seen = b.counts > 0
             gains = np.where(seen, np.log10(_kept(np.maximum(b.counts, 1), pair_shares)) + own[at], back[at] + np.log10(b.alone))
+            rare_counts = np.where(b.words >= RARE, b.word_counts, 0)
             keys = b.run.astype(np.uint64) << np.uint64(32) | b.text
             texts, which = np.unique(keys, return_inverse=True)
-            values = [np.bincount(which, b.times * v[b.pair]) for v in (b.word_counts > 0, np.log10(b.word_counts + 1), gains)]
+            values = [np.bincount(which, b.times * v[b.pair]) for v in (rare_counts > 0, np.log10(rare_counts + 1), gains)]
             cuts = np.append(np.searchsorted(texts, np.arange(len(parts), dtype=np.uint64) << np.uint64(32)), len(texts))
             places = texts & np.uint64(0xFFFFFFFF)
             yield pa.record_batch({
@@ -307,7 +317,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 sizes = batch.column("sizes")[i].values.to_numpy()
-                sums = np.zeros((3, len(sizes)))
+                sums = np.stack([batch.column("known")[i].values.to_numpy(), batch.column("base")[i].values.to_numpy(), np.zeros(len(sizes))])
                 for part in batch.column("parts")[i].as_py():
                     places, known, *logs = _unpack(part["data"], part["n"], 4)
                     sums[:, np.cumsum(places, dtype=np.uint64).astype(int)] += [known, *[v.astype(np.uint32).view(np.float32) for v in logs]]
@@ -315,10 +325,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     "doc_id": batch.column("ids")[i].values, "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "train_tokens": np.full(len(sizes), total),
                     "base_score": sums[1] - sizes * np.log10(total + distinct + 1), "score": sums[2]})
 
-    texts = pairs.where("bucket < 0").select((-1 - F.col("bucket")).alias("run"), "ids", "sizes")
+    texts = pairs.where("bucket < 0").select((-1 - F.col("bucket")).alias("run"), *TEXTS)
     scored = map_arrow(in_buckets, score, "run long, n long, data binary").unionByName(texts, allowMissingColumns=True)
-    scored = scored.groupBy("run").agg(filled("n", "data").alias("parts"), F.first("ids", ignorenulls=True).alias("ids"),
-                                       F.first("sizes", ignorenulls=True).alias("sizes"))
+    scored = scored.groupBy("run").agg(filled("n", "data").alias("parts"), *of_texts)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return map_arrow(scored, add_up, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
