@@ -250,7 +250,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     free = sum((1 - shares[r]) * r * sizes.get(r, 0) for r in range(1, DISCOUNTED + 1))
     unknown = max(free, 0.5)
 
-    top = words.where(F.col("seen") > least).orderBy(F.desc("seen")).toArrow()
+    top = words.where(F.col("seen") > least).toArrow().sort_by([("seen", "descending")])
     hashes = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     frequent = spark.sparkContext.broadcast({"hashes": hashes[order], "numbers": order.astype(np.uint64), "times": top["times"].to_numpy().astype(float)})
