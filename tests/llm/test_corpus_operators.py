@@ -379,3 +379,13 @@ def test_word_scores_match_counts(docs, texts):
 def test_empty_and_repeated_rows(operator, docs, empty):
     assert operator(empty).count() == 0
     assert operator(docs.union(docs)).count() > 0
+
+
+def test_every_row_gets_a_score(spark):
+    """Repeated rows, null ids, null and empty texts, and columns named like those used inside."""
+    said = [(1, "one two two"), (1, "one two two"), (None, "two"), (2, None), (3, "")]
+    rows = [(i, t, "x", 7, 0.5) for i, t in said]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train string, bucket long, score double")
+    got = katz.score_texts(docs, sharding.F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known) for r in got) == [(0, 2, 2), (1, 4, 4), (1, 4, 4), (2, 1, 1), (3, 1, 1)]
+    assert len({r.score for r in got if r.doc_id == 1}) == 1
