@@ -358,6 +358,25 @@ def test_backoff_uses_pairs_of_all_words(spark, monkeypatch, held):
     assert after("rare")["pair"] > 5 * after("rare")["other"]
 
 
+def test_counts_of_rare_words_travel_packed(spark):
+    """One row for all words of a bucket, with each word once however many runs ask for it."""
+    asked = [(b, w - 2 ** 63, w % 9 + 1) for b in (3, 4) for w in range(b, 500, b)]
+    got = katz._packed_counts(spark.createDataFrame(asked * 3, "bucket long, word long, times long").coalesce(1)).collect()
+    assert sorted((r.bucket, r.words) for r in got) == [(3, 166), (4, 124)]
+    for r in got:
+        words, times = katz._unpack(r.counts, r.words, 2)
+        words = np.cumsum(words, dtype=np.uint64).view(np.int64)
+        assert list(zip(words.tolist(), times.tolist(), strict=True)) == [(w, n) for b, w, n in asked if b == r.bucket]
+
+
+def test_pairs_are_on_disk_once(docs, monkeypatch):
+    """Both passes over the pairs read their shuffle; only the word counts are stored."""
+    stored, keep = [], katz.staged
+    monkeypatch.setattr(katz, "staged", lambda df, name: stored.append(name) or keep(df, name))
+    assert katz.score_texts(docs, sharding.F.lit(True)).count() == docs.count()
+    assert stored == ["word-counts"]
+
+
 def test_word_scores_match_counts(docs, texts):
     rows = katz.score_texts(docs, sharding.F.col("doc_id") % 3 != 0).collect()
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in enumerate(texts)}

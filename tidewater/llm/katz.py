@@ -12,6 +12,8 @@ sorted, as differences, compressed. So the whole model takes a few bytes for eac
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -27,6 +29,8 @@ START = 1 << 18          # number of the history at the start of a text; frequen
 DISCOUNTED = 5           # counts up to this are discounted
 RUN_BYTES = 4 << 20      # texts whose pairs are packed together
 PART_BYTES = 1 << 19     # texts whose words are found together
+COUNT_ROWS = 1 << 18     # counts of rare words that are packed together
+HELD_TEXTS = 1 << 19     # texts whose scores a task adds up over its buckets
 BUCKET_WORDS = 1 << 19   # words whose pairs meet in one bucket, on average
 RARE = np.uint64(1 << 63)     # marks the hash of a word that has no number
 END = np.uint64(0x5851F42D4C957F2D)   # stands for the end of a text, which counts as a word
@@ -130,6 +134,10 @@ def _unpack(data: bytes, n: int, columns: int) -> list[np.ndarray]:
     return [np.ascontiguousarray(c.T).view(np.uint64).ravel() for c in planes]
 
 
+def _texts_schema(id_type: str) -> str:
+    return f"ids array<{id_type}>, sizes array<long>, known array<long>, base array<double>"
+
+
 def _packed_pairs(docs: DataFrame, frequent, buckets: int) -> DataFrame:
     """One row for each run of texts and bucket with the packed pairs, and one with the run's texts, in a bucket of its own below zero.
 
@@ -165,7 +173,7 @@ def _packed_pairs(docs: DataFrame, frequent, buckets: int) -> DataFrame:
                     "ids": pa.ListArray.from_arrays(whole, run.column("doc_id")), "sizes": pa.ListArray.from_arrays(whole, pa.array(np.diff(before))),
                     "known": pa.ListArray.from_arrays(whole, pa.array(known)), "base": pa.ListArray.from_arrays(whole, pa.array(base))})
                 number += 1
-    return map_arrow(docs, pack, f"bucket long, run long, n long, data binary, ids array<{id_type}>, sizes array<long>, known array<long>, base array<double>")
+    return map_arrow(docs, pack, "bucket long, run long, n long, data binary, " + _texts_schema(id_type))
 
 
 def _asked_words(docs: DataFrame, frequent, buckets: int) -> DataFrame:
@@ -182,6 +190,32 @@ def _asked_words(docs: DataFrame, frequent, buckets: int) -> DataFrame:
     return map_arrow(docs.select("text"), ask, "bucket long, word long")
 
 
+def _packed_counts(asked: DataFrame) -> DataFrame:
+    """(bucket, words, counts): the words and times of each bucket, packed, from rows (bucket, word, times)."""
+    def gathered(batches):
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= COUNT_ROWS:
+                yield pa.Table.from_batches(held)
+                held, rows = [], 0
+        if rows:
+            yield pa.Table.from_batches(held)
+
+    def pack(batches):
+        for table in gathered(batches):
+            bucket, times = table["bucket"].to_numpy(), table["times"].to_numpy()
+            word = table["word"].to_numpy().view(np.uint64)
+            order = np.lexsort((word, bucket))
+            first = order[_starts(bucket[order], word[order])]   # many runs ask for the same word
+            bucket, word, times = bucket[first], word[first], times[first]
+            cuts = np.append(_starts(bucket), len(bucket))
+            parts = [_pack(np.diff(word[a:b], prepend=np.uint64(0)), times[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pa.record_batch({"bucket": bucket[cuts[:-1]], "words": np.diff(cuts), "counts": pa.array(parts, pa.binary())})
+    return map_arrow(asked.select("bucket", "word", "times"), pack, "bucket long, words long, counts binary")
+
+
 class _Bucket:
     """The pairs of one bucket with their counts, and the entries (pair, run, text, times) that they come from."""
 
@@ -198,12 +232,14 @@ class _Bucket:
         self.counts = np.bincount(self.pair, self.times * (texts & np.uint64(1)).astype(np.int64))
         self.words, self.history = words[first], history[first]
         held = self.words < RARE
-        known = np.array([r["word"] for r in rare], np.int64).view(np.uint64)
+        counts = [_unpack(r["counts"], r["words"], 2) for r in rare]
+        known = np.concatenate([np.zeros(0, np.uint64), *(np.cumsum(c[0], dtype=np.uint64) for c in counts)])
+        rare_times = np.concatenate([np.zeros(0), *(c[1].astype(float) for c in counts)])
         order = np.argsort(known)
         found, at = _find(known[order], self.words)
         self.word_counts = np.zeros(len(first))
         self.word_counts[held] = model["times"][self.words[held].astype(int)]
-        self.word_counts[found] = np.array([r["times"] for r in rare], float)[order][at[found]]
+        self.word_counts[found] = rare_times[order][at[found]]
         self.alone = np.where(self.word_counts > 0, _kept(self.word_counts, model["shares"]), model["unknown"]) / model["whole"]
 
     def history_sums(self) -> tuple[np.ndarray, np.ndarray]:
@@ -225,6 +261,15 @@ def _backoff(sums: np.ndarray, shares: np.ndarray, least: float) -> tuple[np.nda
     return np.where(seen, np.log10(left / np.maximum(1 - alone, least)), 0), np.log10((1 - left) / kept)
 
 
+def _packed_scores(numbers: dict[int, int], texts: np.ndarray, values: list[np.ndarray]) -> Iterator[tuple]:
+    """One row for each run with the packed sums of its texts; ``texts`` holds the place of the run in ``numbers``, then that of the text."""
+    cuts = np.append(np.searchsorted(texts, np.arange(len(numbers), dtype=np.uint64) << np.uint64(32)), len(texts))
+    places = texts & np.uint64(0xFFFFFFFF)
+    for run, i, j in zip(numbers, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        logs = [v[i:j].astype(np.float32).view(np.uint32) for v in values[1:]]
+        yield run, j - i, _pack(np.diff(places[i:j], prepend=np.uint64(0)), values[0][i:j], *logs), *[None] * len(TEXTS)
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Log10 probabilities of all texts under a model of the texts where ``training`` holds.
 
@@ -258,30 +303,26 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     counted = spark.sparkContext.broadcast(model)
 
     asked = _asked_words(docs, frequent, buckets).join(words.where((F.col("seen") <= least) & (F.col("times") > 0)).select("word", "times"), "word")
-    pairs = _packed_pairs(docs, frequent, buckets).unionByName(asked, allowMissingColumns=True)
+    pairs = _packed_pairs(docs, frequent, buckets).unionByName(_packed_counts(asked), allowMissingColumns=True)
     filled = lambda *columns: F.collect_list(F.when(F.col(columns[0]).isNotNull(), F.struct(*columns)))
     of_texts = [F.first(c, ignorenulls=True).alias(c) for c in TEXTS]
-    pairs = staged(pairs.groupBy("bucket").agg(
-        filled("run", "n", "data").alias("parts"), filled("word", "times").alias("rare"), *of_texts), "pairs")
-    in_buckets = pairs.where("bucket >= 0").select("parts", "rare")
+    # Both passes over the pairs read the same shuffle, as they start from one RDD, so the pairs are on disk once.
+    pairs = pairs.groupBy("bucket").agg(filled("run", "n", "data").alias("parts"), filled("words", "counts").alias("rare"), *of_texts).rdd
 
-    def rows(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                yield batch.column("parts")[i].as_py(), batch.column("rare")[i].as_py()
-
-    def add_histories(batches):
+    def add_histories(rows):
         # Frequent histories are summed over the task; of the rare ones only the counts of counts matter here.
         sums = np.zeros((START + 2, len(SUMS)))
-        for parts, rare in rows(batches):
-            histories, found = _Bucket(parts, rare, counted.value).history_sums()
+        for row in rows:
+            if row.bucket < 0:
+                continue
+            histories, found = _Bucket(row.parts, row.rare, counted.value).history_sums()
             common = histories < RARE
             sums[histories[common].astype(int)] += found[common]
             sums[START + 1] += found[~common].sum(0)
         some = np.flatnonzero(sums.any(1))
-        yield pa.record_batch({"history": some, **{name: sums[some, i] for i, name in enumerate(SUMS)}})
+        yield from zip(some.tolist(), *sums[some].T.tolist(), strict=True)
 
-    found = (map_arrow(in_buckets, add_histories, "history long, " + ", ".join(f"{c} double" for c in SUMS))
+    found = (spark.createDataFrame(pairs.mapPartitions(add_histories), "history long, " + ", ".join(f"{c} double" for c in SUMS), verifySchema=False)
              .groupBy("history").agg(*[F.sum(c).alias(c) for c in SUMS]).toArrow())
     sums = np.zeros((START + 2, len(SUMS)))
     sums[found["history"].to_numpy()] = np.stack([found[c].to_numpy() for c in SUMS], 1)
@@ -290,9 +331,14 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     back, own = _backoff(sums[:START + 1], pair_shares, rest)
     backoff = spark.sparkContext.broadcast({"back": back, "own": own})
 
-    def score(batches):
-        for parts, rare in rows(batches):
-            b = _Bucket(parts, rare, counted.value)
+    def score(rows):
+        # A text has pairs in many buckets, so its sums are added up over those of the task before they travel.
+        numbers, held, totals = {}, np.zeros(0, np.uint64), [np.zeros(0)] * 3
+        for row in rows:
+            if row.bucket < 0:
+                yield -1 - row.bucket, None, None, *(row[c] for c in TEXTS)
+                continue
+            b = _Bucket(row.parts, row.rare, counted.value)
             histories, sums = b.history_sums()
             back, own = _backoff(sums, pair_shares, rest)
             common = histories < RARE
@@ -302,16 +348,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             seen = b.counts > 0
             gains = np.where(seen, np.log10(_kept(np.maximum(b.counts, 1), pair_shares)) + own[at], back[at] + np.log10(b.alone))
             rare_counts = np.where(b.words >= RARE, b.word_counts, 0)
-            keys = b.run.astype(np.uint64) << np.uint64(32) | b.text
-            texts, which = np.unique(keys, return_inverse=True)
-            values = [np.bincount(which, b.times * v[b.pair]) for v in (rare_counts > 0, np.log10(rare_counts + 1), gains)]
-            cuts = np.append(np.searchsorted(texts, np.arange(len(parts), dtype=np.uint64) << np.uint64(32)), len(texts))
-            places = texts & np.uint64(0xFFFFFFFF)
-            yield pa.record_batch({
-                "run": [p["run"] for p in parts], "n": np.diff(cuts),
-                "data": pa.array([_pack(np.diff(places[i:j], prepend=np.uint64(0)), values[0][i:j],
-                                        *[v[i:j].astype(np.float32).view(np.uint32) for v in values[1:]])
-                                  for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())})
+            local = np.array([numbers.setdefault(p["run"], len(numbers)) for p in row.parts], np.uint64)
+            texts, which = np.unique(local[b.run] << np.uint64(32) | b.text, return_inverse=True)
+            new = [np.bincount(which, b.times * v[b.pair]) for v in (rare_counts > 0, np.log10(rare_counts + 1), gains)]
+            del b
+            held, which = np.unique(np.concatenate([held, texts]), return_inverse=True)
+            totals = [np.bincount(which, np.concatenate(v)) for v in zip(totals, new, strict=True)]
+            if len(held) >= HELD_TEXTS:
+                yield from _packed_scores(numbers, held, totals)
+                numbers, held, totals = {}, np.zeros(0, np.uint64), [np.zeros(0)] * 3
+        if len(held):
+            yield from _packed_scores(numbers, held, totals)
 
     def add_up(batches):
         for batch in batches:
@@ -325,10 +372,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                     "doc_id": batch.column("ids")[i].values, "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "train_tokens": np.full(len(sizes), total),
                     "base_score": sums[1] - sizes * np.log10(total + distinct + 1), "score": sums[2]})
 
-    texts = pairs.where("bucket < 0").select((-1 - F.col("bucket")).alias("run"), *TEXTS)
-    scored = map_arrow(in_buckets, score, "run long, n long, data binary").unionByName(texts, allowMissingColumns=True)
-    scored = scored.groupBy("run").agg(filled("n", "data").alias("parts"), *of_texts)
     id_type = docs.schema["doc_id"].dataType.simpleString()
+    scored = spark.createDataFrame(pairs.mapPartitions(score), "run long, n long, data binary, " + _texts_schema(id_type), verifySchema=False)
+    scored = scored.groupBy("run").agg(filled("n", "data").alias("parts"), *of_texts)
     return map_arrow(scored, add_up, f"doc_id {id_type}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
