@@ -207,6 +207,21 @@ def test_small_groups_are_found_beside_a_large_one(monkeypatch):
     assert {(i, i ^ 1) for i in range(400, 600)} <= set(zip(q.tolist(), v.tolist(), strict=True))
 
 
+def test_large_groups_need_no_wide_search(monkeypatch):
+    rng = np.random.default_rng(9)
+    vectors = np.concatenate([rng.normal(size=32) + rng.normal(size=(1500, 32)) * 0.1, rng.normal(size=(500, 32))])
+    length = np.linalg.norm(vectors, axis=1)
+    unit = (vectors / length[:, None]).astype(np.float32)
+    index = {"ids": np.arange(2000), "vectors": vectors, "length": length, "unit": unit, "layers": neighbours.build(unit)}
+    widths, search = [], neighbours.search
+    monkeypatch.setattr(neighbours, "search", lambda u, layers, q, width: widths.append(width) or search(u, layers, q, width))
+    q, v = neighbours.linked(index, np.arange(2000), vectors, 0.9)
+    true = np.argwhere((vectors @ vectors.T) / np.outer(length, length) >= 0.9)
+    links = lambda pairs: {(a, b) for a, b in pairs if a != b}
+    assert links(zip(q.tolist(), v.tolist(), strict=True)) == links(true.tolist())
+    assert max(widths) <= 128
+
+
 def test_equal_vectors_count_as_links(spark):
     rng = np.random.default_rng(8)
     vectors = [[1.0] * 8] * 500 + np.repeat(rng.normal(size=(20, 8)), 2, axis=0).tolist()
